@@ -63,9 +63,24 @@ def parse_object(col: Column | str) -> Column:
     return F.from_json(c, "map<string,variant>")
 
 
-def compact_values(obj: Column) -> Column:
-    """Turn a ``map<string, variant>`` into ``map<string, string>`` of compact JSON texts."""
-    return F.transform_values(obj, lambda k, v: F.to_json(v))
+def json_text_map(col: Column | str) -> Column:
+    """Parse a JSON object into ``map<string, string>`` of compact JSON value texts, in payload order.
+
+    Spark keeps nested objects and numbers as their original compact text when
+    the value type is string; a second parse as variant tells which values
+    were JSON strings, and only those are re-quoted. NULL unless an object.
+    """
+    c = F.col(col) if isinstance(col, str) else col
+    raw = F.from_json(c, "map<string,string>")
+    typed = F.from_json(c, "map<string,variant>")
+    texts = F.zip_with(
+        F.map_values(raw),
+        F.map_values(typed),
+        lambda r, t: F.when(r.isNull(), F.lit("null"))
+        .when(F.schema_of_variant(t) == "STRING", F.to_json(t))
+        .otherwise(r),
+    )
+    return F.when(raw.isNotNull() & typed.isNotNull(), F.map_from_arrays(F.map_keys(raw), texts))
 
 
 def json_to_text(j: Column) -> Column:

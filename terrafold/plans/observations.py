@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from terrafold.functions.jsontext import coords_text, parse_object
+from terrafold.functions.jsontext import coords_text, json_text_map, json_to_text, parse_object
 from terrafold.functions.names import capped_snake, media_file_name, snake_key
 from terrafold.sources.tables import read_table
 
@@ -30,15 +30,13 @@ def current_versions(observations: DataFrame, doc_type: str | None = None) -> Da
     )
 
 
-def variant_text(v: Column) -> Column:
-    """Property text of a JSON value: strings as given, True/False, numbers and nested values as JSON."""
-    kind = F.schema_of_variant(v)
-    j = F.to_json(v)
+def property_text(j: Column) -> Column:
+    """Property text of a compact JSON value: strings as given, True/False, numbers and nested values as JSON."""
     return (
-        F.when(v.isNull() | F.is_variant_null(v), F.lit(None).cast("string"))
-        .when(kind == "STRING", F.variant_get(v, "$", "string"))
-        .when(kind == "BOOLEAN", F.when(F.variant_get(v, "$", "boolean"), "True").otherwise("False"))
-        .otherwise(j)
+        F.when(j.isNull() | (j == "null"), F.lit(None).cast("string"))
+        .when(j == "true", F.lit("True"))
+        .when(j == "false", F.lit("False"))
+        .otherwise(json_to_text(j))
     )
 
 
@@ -59,8 +57,8 @@ def with_observation_properties(obs: DataFrame, out: str = "fields") -> DataFram
     key order), then the position fields lifted from ``metadata``. Each step is
     its own column so that reused arrays are computed once per row.
     """
-    tags = F.map_entries(parse_object(F.col("tags")))
-    s1 = obs.withColumn("_snaked", F.transform(tags, lambda e: _entry(snake_key(e["key"]), variant_text(e["value"]))))
+    tags = F.map_entries(json_text_map(F.col("tags")))
+    s1 = obs.withColumn("_snaked", F.transform(tags, lambda e: _entry(snake_key(e["key"]), property_text(e["value"]))))
     s2 = s1.withColumn(
         "_ranked",
         F.transform(
@@ -71,14 +69,13 @@ def with_observation_properties(obs: DataFrame, out: str = "fields") -> DataFram
             ),
         ),
     )
-    meta = parse_object(F.col("metadata"))
-    s3 = s2.withColumn("_meta", meta)
-    s3 = s3.withColumn("_pos", F.from_json(F.to_json(F.element_at("_meta", F.lit("position"))), "map<string,variant>"))
-    s3 = s3.withColumn("_coords", F.from_json(F.to_json(F.element_at("_pos", F.lit("coords"))), "map<string,variant>"))
+    s3 = s2.withColumn("_meta", json_text_map(F.col("metadata")))
+    s3 = s3.withColumn("_pos", json_text_map(F.element_at("_meta", F.lit("position"))))
+    s3 = s3.withColumn("_coords", json_text_map(F.element_at("_pos", F.lit("coords"))))
 
     def lifted(name: str, source: str, key: str) -> Column:
         present = F.coalesce(F.map_contains_key(F.col(source), F.lit(key)), F.lit(False))
-        return F.when(present, F.array(_entry(F.lit(name), variant_text(F.element_at(source, F.lit(key)))))).otherwise(
+        return F.when(present, F.array(_entry(F.lit(name), property_text(F.element_at(source, F.lit(key)))))).otherwise(
             F.array().cast("array<struct<k:string,v:string>>")
         )
 

@@ -1,0 +1,35 @@
+WITH p AS (
+  SELECT form_uid, sub_id, fetched_at, page_file, ordinal, payload,
+         fetched_at >= TIMESTAMPTZ '2024-07-01 00:00:00+00' AS is_batch
+  FROM submissions WHERE json_valid(payload) AND json_type(payload) = 'OBJECT'
+), k AS (
+  SELECT *, unnest(json_keys(payload)) AS key FROM p
+), kv AS (
+  SELECT *, json_extract(payload, '/' || replace(replace(key, '~', '~0'), '/', '~1'))::VARCHAR AS val FROM k
+), lv AS (
+  SELECT form_uid, sub_id, is_batch, key, val FROM (
+    SELECT *, row_number() OVER (PARTITION BY form_uid, sub_id, is_batch, key
+                                 ORDER BY fetched_at DESC, page_file DESC, ordinal DESC) AS rn FROM kv)
+  WHERE rn = 1
+), ids AS (SELECT DISTINCT form_uid, sub_id, is_batch FROM p)
+, txt AS (
+  SELECT form_uid, sub_id, is_batch, key,
+         nullif(CASE WHEN json_type(val::JSON) = 'VARCHAR' THEN val::JSON ->> '$' WHEN val = 'null' THEN NULL ELSE val END, '') AS t
+  FROM lv
+), per_id AS (
+  SELECT form_uid, sub_id, bool_or(is_batch) AS in_batch, bool_or(NOT is_batch) AS in_target FROM ids GROUP BY ALL
+), changed AS (
+  SELECT b.form_uid, b.sub_id
+  FROM txt b JOIN txt t ON t.form_uid = b.form_uid AND t.sub_id = b.sub_id AND t.key = b.key AND NOT t.is_batch
+  WHERE b.is_batch AND t.t IS DISTINCT FROM b.t
+  GROUP BY ALL
+), keys AS (SELECT form_uid, key, max(is_batch::INT) AS mx, min(is_batch::INT) AS mn FROM lv GROUP BY ALL),
+counts AS (
+  SELECT i.form_uid,
+         count(*) FILTER (WHERE in_batch AND NOT in_target) AS new_rows,
+         count(*) FILTER (WHERE in_batch AND in_target AND c.sub_id IS NOT NULL) AS updates
+  FROM per_id i LEFT JOIN changed c USING (form_uid, sub_id) GROUP BY i.form_uid
+)
+SELECT c.form_uid, c.new_rows, c.updates,
+       (SELECT count(*) FROM keys k WHERE k.form_uid = c.form_uid AND k.mn = 1) AS new_columns
+FROM counts c
