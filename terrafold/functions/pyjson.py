@@ -15,13 +15,14 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def python_json_md5(row: dict) -> str:
     return hashlib.md5(json.dumps(row, sort_keys=True).encode("utf-8")).hexdigest()
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def _label_id(t: pd.Series, q: pd.Series, n: pd.Series, lang: pd.Series, label: pd.Series) -> pd.Series:
     def clean(v):
         return None if v is None or (isinstance(v, float) and v != v) else v

@@ -6,7 +6,17 @@ WITH flagged AS (
   SELECT * FROM flagged WHERE file_gc = 0 AND alert_id IS NOT NULL AND alert_id <> ''
 ), ranked AS (
   SELECT *, row_number() OVER (PARTITION BY alert_id
-                               ORDER BY source_file DESC, "count" DESC, confidence DESC NULLS LAST) AS rn
+                               ORDER BY source_file DESC, "count" DESC, confidence DESC NULLS LAST,
+                                        territory_id DESC NULLS LAST, alert_type DESC NULLS LAST,
+                                        date_start_t0 DESC NULLS LAST, date_end_t0 DESC NULLS LAST,
+                                        date_start_t1 DESC NULLS LAST, date_end_t1 DESC NULLS LAST,
+                                        day_detec DESC NULLS LAST, month_detec DESC NULLS LAST,
+                                        year_detec DESC NULLS LAST, basin_id DESC NULLS LAST, grid DESC NULLS LAST,
+                                        label DESC NULLS LAST, area_alert_ha DESC NULLS LAST,
+                                        length_alert_km DESC NULLS LAST, sat_detect_prefix DESC NULLS LAST,
+                                        sat_viz_prefix DESC NULLS LAST, satellite DESC NULLS LAST,
+                                        territory_name DESC NULLS LAST, geometry_type DESC NULLS LAST,
+                                        coordinates DESC NULLS LAST) AS rn
   FROM kept
 ), hashed AS (
   SELECT *, sha1(unhex('6ba7b8109dad11d180b400c04fd430c8') || encode(alert_id)) AS h FROM ranked WHERE rn = 1

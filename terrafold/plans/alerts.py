@@ -100,7 +100,9 @@ def conform_alerts(alerts: DataFrame) -> DataFrame:
     """
     rows = loadable_alert_rows(alerts)
     payload = F.struct(*[F.col(c) for c in rows.columns])
-    order = F.struct("source_file", "count", "confidence")
+    # remaining columns break exact ties so the pick does not depend on partitioning
+    rest = [c for c in rows.columns if c not in ("source_file", "count", "confidence", "alert_id")]
+    order = F.struct("source_file", "count", "confidence", *rest)
     latest = rows.groupBy("alert_id").agg(F.max_by(payload, order).alias("r")).select("r.*")
     return latest.select(
         uuid5(F.col("alert_id")).alias("_id"),

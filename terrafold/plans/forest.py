@@ -47,7 +47,7 @@ def keyed_alerts(alerts: DataFrame) -> DataFrame:
     latest = rows.groupBy("alert_id").agg(
         F.max_by(
             F.struct("territory_id", "alert_kind", "latitude", "longitude", "alert_date", "confidence"),
-            F.struct("fetched_at", "alert_kind", "confidence"),
+            F.struct("fetched_at", "alert_kind", "confidence", "territory_id", "latitude", "longitude"),
         ).alias("r")
     ).select("alert_id", "r.*")
     parts = F.split("alert_date", "-")

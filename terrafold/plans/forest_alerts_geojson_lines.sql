@@ -2,7 +2,8 @@ WITH r AS (
   SELECT *, regexp_replace(alert_date || latitude::VARCHAR || longitude::VARCHAR, '[^0-9]', '', 'g') AS alert_id
   FROM forest_alerts WHERE alert_date IS NOT NULL AND alert_date <> ''
 ), ranked AS (
-  SELECT *, row_number() OVER (PARTITION BY alert_id ORDER BY fetched_at DESC, alert_kind DESC, confidence DESC) AS rn
+  SELECT *, row_number() OVER (PARTITION BY alert_id ORDER BY fetched_at DESC, alert_kind DESC, confidence DESC,
+                                        territory_id DESC, latitude DESC, longitude DESC) AS rn
   FROM r
 ), keyed AS (
   SELECT alert_id, territory_id, alert_kind AS alert_type,
