@@ -1,0 +1,69 @@
+"""Keyed Parquet tables that a micro-batch updates by rewriting only the buckets it touches.
+
+Rows carry a ``bucket`` column (a hash of their key modulo a fixed count) and
+the table is partitioned by it. An update reads the touched buckets, combines
+them with the batch, stages the result and then replaces just those
+partitions with dynamic partition overwrite (a bucket is never emptied;
+deletions are kept as rows flagged dead). Combining functions are
+idempotent (max-by-order merges, distinct unions), so re-running a batch after
+a failure at any point yields the same table.
+"""
+
+from __future__ import annotations
+
+import os
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructType
+
+
+def bucket_of(cols: list[str], buckets: int) -> Column:
+    return F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(buckets)).cast("int")
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath)
+
+
+class BucketedTable:
+    """A table at ``path`` partitioned by ``bucket`` over ``key_cols``."""
+
+    def __init__(self, spark: SparkSession, path: str, key_cols: list[str], schema: StructType, buckets: int = 64):
+        self.spark = spark
+        self.path = path
+        self.key_cols = key_cols
+        self.schema = schema
+        self.buckets = buckets
+
+    def with_bucket(self, df: DataFrame) -> DataFrame:
+        return df.withColumn("bucket", bucket_of(self.key_cols, self.buckets))
+
+    def read(self) -> DataFrame:
+        if not _exists(self.spark, self.path):
+            return self.spark.createDataFrame([], StructType(list(self.schema.fields)).add("bucket", IntegerType()))
+        return self.spark.read.parquet(self.path)
+
+    def update(self, batch: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], staging: str) -> None:
+        """Replace the buckets touched by ``batch`` with ``combine(previous_rows, batch_rows)``."""
+        batch = self.with_bucket(batch)
+        touched = [r[0] for r in batch.select("bucket").distinct().collect()]
+        if not touched:
+            return
+        previous = self.read().where(F.col("bucket").isin(touched))
+        combined = combine(previous.drop("bucket"), batch.drop("bucket"))
+        self.write_buckets(self.with_bucket(combined), staging, touched)
+
+    def write_buckets(self, rows: DataFrame, staging: str, touched: list[int]) -> None:
+        cols = [f.name for f in self.schema.fields] + ["bucket"]
+        rows.select(*cols).write.mode("overwrite").parquet(staging)
+        staged = self.spark.read.parquet(staging)
+        (
+            staged.repartition("bucket").write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("bucket").parquet(self.path)
+        )
