@@ -69,8 +69,11 @@ def column_map(submissions: DataFrame, existing: DataFrame | None = None) -> Dat
     """
     from terrafold.operators.columnmap import assign_names, MAP_SCHEMA
 
-    docs = flattened_documents(documents(submissions).where(F.col("doc").isNotNull()))
-    keys = docs.select("form_uid", *ORDER, F.posexplode(F.map_keys("doc")).alias("key_pos", "original_column"))
+    docs = documents(submissions).where(F.col("doc").isNotNull()).select(
+        "form_uid", *ORDER, to_entries(F.col("doc")).alias("_e")
+    )
+    flat = flatten_repeats(docs, "_e")
+    keys = flat.select("form_uid", *ORDER, F.posexplode(F.transform("_e", lambda e: e["k"])).alias("key_pos", "original_column"))
     first_seen = keys.groupBy("form_uid", "original_column").agg(
         F.min(F.struct(*ORDER, "key_pos")).alias("first_seen")
     )
@@ -295,11 +298,11 @@ def _point_from_pair(lon: Column, lat: Column) -> tuple[Column, Column]:
 
 
 def kobo_records(submissions: DataFrame, forms: DataFrame) -> DataFrame:
-    """KoboToolbox records per form: flattened repeats, merged per submission, geolocation as a Point."""
+    """KoboToolbox records per form: merged per submission, repeats flattened, geolocation as a Point."""
     stamps = _form_stamps(forms, "kobotoolbox")
     rows = documents(submissions.join(stamps.select("form_uid"), "form_uid", "left_semi")).where(F.col("doc").isNotNull())
-    flat = flattened_documents(rows)
-    merged = merge_latest(flat, KEYS, ORDER)
+    # keys merge per submission first (last supplied value wins), then repeat groups flatten
+    merged = flattened_documents(merge_latest(rows, KEYS, ORDER))
     geo = F.element_at("doc", F.lit("_geolocation"))
     inner = F.when(geo.startswith('"'), json_to_text(geo)).otherwise(geo)
     pair = F.from_json(inner, "array<double>")
