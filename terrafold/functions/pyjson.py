@@ -36,6 +36,22 @@ def _label_id(t: pd.Series, q: pd.Series, n: pd.Series, lang: pd.Series, label:
     )
 
 
+@F.pandas_udf(T.StringType())
+def _sorted_json(maps: pd.Series) -> pd.Series:
+    def one(m):
+        if m is None:
+            return None
+        d = dict(m) if not isinstance(m, dict) else m
+        return json.dumps(d, sort_keys=True)
+
+    return maps.map(one)
+
+
+def sorted_json(col: Column) -> Column:
+    """Python ``json.dumps(sort_keys=True)`` of a ``map<string,string>`` (the text behind content ids)."""
+    return _sorted_json(col)
+
+
 def label_id(*cols: str) -> Column:
     return _label_id(*[F.col(c) for c in cols])
 
