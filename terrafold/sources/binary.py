@@ -1,0 +1,332 @@
+"""Binary uploads decoded per file inside tasks: spreadsheets, shapefiles, GeoPackages, camera-trap databases.
+
+Each reader is a ``mapInPandas`` over a file frame, so files are decoded in
+parallel, one file per row, with the Python standard library only (zipfile,
+xml, struct, sqlite3). Results leave as record or feature frames and all
+further work is Spark's. The module is self-contained and shipped to
+executors by value.
+"""
+
+from __future__ import annotations
+
+import io
+import json
+import re
+import sqlite3
+import struct
+import sys
+import zipfile
+from xml.etree import ElementTree
+
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+RECORD_SCHEMA = "source_file string, ordinal long, fields map<string,string>, reason string"
+FEATURE_SCHEMA = ("source_file string, ordinal long, _id string, g__type string, g__coordinates string, "
+                  "fields map<string,string>, reason string")
+TABLE_SCHEMA = "source_file string, table_name string, ordinal long, _id string, fields map<string,string>, reason string"
+
+_NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main"}
+
+
+def _num(v: float) -> str:
+    return repr(float(v))
+
+
+def _coords(pairs) -> str:
+    return "[" + ", ".join(f"[{_num(x)}, {_num(y)}]" for x, y in pairs) + "]"
+
+
+# ---------------------------------------------------------------- spreadsheets
+
+def _col_index(ref: str) -> int:
+    letters = re.match(r"[A-Z]+", ref).group(0)
+    n = 0
+    for ch in letters:
+        n = n * 26 + (ord(ch) - 64)
+    return n - 1
+
+
+def xlsx_rows(content: bytes) -> list[list[str | None]]:
+    """Rows of the only sheet of a workbook; raises ValueError for no or several sheets."""
+    with zipfile.ZipFile(io.BytesIO(content)) as zf:
+        book = ElementTree.fromstring(zf.read("xl/workbook.xml"))
+        sheets = book.findall("m:sheets/m:sheet", _NS)
+        if len(sheets) != 1:
+            raise ValueError(f"workbook has {len(sheets)} sheets; exactly one is supported")
+        shared = []
+        if "xl/sharedStrings.xml" in zf.namelist():
+            for si in ElementTree.fromstring(zf.read("xl/sharedStrings.xml")).findall("m:si", _NS):
+                shared.append("".join(t.text or "" for t in si.iter(f"{{{_NS['m']}}}t")))
+        sheet_name = next(n for n in zf.namelist() if n.startswith("xl/worksheets/") and n.endswith(".xml"))
+        sheet = ElementTree.fromstring(zf.read(sheet_name))
+        rows = []
+        for r in sheet.findall("m:sheetData/m:row", _NS):
+            cells: dict[int, str | None] = {}
+            for c in r.findall("m:c", _NS):
+                kind = c.get("t")
+                if kind == "inlineStr":
+                    value = "".join(t.text or "" for t in c.iter(f"{{{_NS['m']}}}t"))
+                else:
+                    v = c.find("m:v", _NS)
+                    value = None if v is None else v.text
+                    if kind == "s" and value is not None:
+                        value = shared[int(value)]
+                cells[_col_index(c.get("r"))] = value
+            width = max(cells) + 1 if cells else 0
+            rows.append([cells.get(i) for i in range(width)])
+        if not rows or len(rows) < 2:
+            raise ValueError("workbook has no data rows")
+        return rows
+
+
+def _xlsx_batches(batches):
+    for pdf in batches:
+        out = []
+        for path, content in zip(pdf["path"], pdf["content"]):
+            try:
+                rows = xlsx_rows(bytes(content))
+            except (ValueError, KeyError, zipfile.BadZipFile, ElementTree.ParseError, StopIteration) as exc:
+                out.append((path, None, None, str(exc)))
+                continue
+            header = [("" if h is None else str(h).strip()) for h in rows[0]]
+            for i, row in enumerate(rows[1:], start=1):
+                fields = {}
+                for j, name in enumerate(header):
+                    if not name:
+                        continue
+                    v = row[j] if j < len(row) else None
+                    fields[name] = None if v is None or str(v).strip() == "" else str(v).strip()
+                out.append((path, i, fields, None))
+        yield pd.DataFrame(out, columns=["source_file", "ordinal", "fields", "reason"])
+
+
+def read_xlsx(files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Single-sheet workbooks as trimmed text records; empty or multi-sheet workbooks are refused."""
+    out = files.select("path", "content").mapInPandas(_xlsx_batches, RECORD_SCHEMA)
+    return out.where(F.col("reason").isNull()).drop("reason"), out.where(F.col("reason").isNotNull()).select(
+        "source_file", "reason")
+
+
+# ---------------------------------------------------------------- shapefiles
+
+def _dbf_records(data: bytes) -> list[dict]:
+    n = struct.unpack("<I", data[4:8])[0]
+    header_len, record_len = struct.unpack("<HH", data[8:12])
+    fields, pos = [], 32
+    while data[pos] != 0x0D:
+        name = data[pos:pos + 11].split(b"\x00")[0].decode("ascii", "replace")
+        fields.append((name, data[pos + 16]))
+        pos += 32
+    records, off = [], header_len
+    for _ in range(n):
+        rec = data[off:off + record_len]
+        off += record_len
+        if rec[:1] == b"*":
+            records.append(None)
+            continue
+        values, p = {}, 1
+        for name, width in fields:
+            text = rec[p:p + width].decode("utf-8", "replace").strip()
+            p += width
+            values[name] = text or None
+        records.append(values)
+    return records
+
+
+def _shp_shapes(data: bytes) -> list[tuple[str | None, str | None]]:
+    shapes, off = [], 100
+    while off + 8 <= len(data):
+        length = struct.unpack(">i", data[off + 4:off + 8])[0] * 2
+        body = data[off + 8:off + 8 + length]
+        off += 8 + length
+        kind = struct.unpack("<i", body[:4])[0]
+        if kind == 0:
+            shapes.append((None, None))
+        elif kind == 1:
+            x, y = struct.unpack("<2d", body[4:20])
+            shapes.append(("Point", f"[{_num(x)}, {_num(y)}]"))
+        elif kind in (3, 5):
+            nparts, npoints = struct.unpack("<2i", body[36:44])
+            parts = list(struct.unpack(f"<{nparts}i", body[44:44 + 4 * nparts])) + [npoints]
+            pts_off = 44 + 4 * nparts
+            pts = [struct.unpack("<2d", body[pts_off + 16 * i:pts_off + 16 * i + 16]) for i in range(npoints)]
+            rings = [_coords(pts[parts[i]:parts[i + 1]]) for i in range(nparts)]
+            if kind == 3:
+                shapes.append(("LineString", rings[0]) if nparts == 1 else ("MultiLineString", "[" + ", ".join(rings) + "]"))
+            else:
+                shapes.append(("Polygon", "[" + ", ".join(rings) + "]"))
+        else:
+            shapes.append((None, None))
+    return shapes
+
+
+def _shapefile_batches(batches):
+    for pdf in batches:
+        out = []
+        for path, shp, dbf in zip(pdf["path"], pdf["shp"], pdf["dbf"]):
+            try:
+                shapes = _shp_shapes(bytes(shp))
+                records = _dbf_records(bytes(dbf))
+            except (struct.error, IndexError, ValueError) as exc:
+                out.append((path, None, None, None, None, None, f"unreadable shapefile: {exc}"))
+                continue
+            for i, ((gtype, coords), props) in enumerate(zip(shapes, records), start=1):
+                if props is None:
+                    continue
+                clean = {k: v for k, v in props.items() if v is not None}
+                out.append((path, i, str(i), gtype, coords, clean, None))
+        yield pd.DataFrame(out, columns=["source_file", "ordinal", "_id", "g__type", "g__coordinates", "fields", "reason"])
+
+
+def read_shapefiles(files: DataFrame) -> DataFrame:
+    """``.shp`` files joined to their ``.dbf`` sidecar by folder and stem, as features (no reprojection)."""
+    stem = F.regexp_replace("path", r"\.[^./]*$", "")
+    ext = F.lower(F.regexp_extract("path", r"\.([^./]+)$", 1))
+    shp = files.where(ext == "shp").select(stem.alias("stem"), F.col("path"), F.col("content").alias("shp"))
+    dbf = files.where(ext == "dbf").select(stem.alias("stem"), F.col("content").alias("dbf"))
+    sets = shp.join(dbf, "stem").select("path", "shp", "dbf")
+    return sets.mapInPandas(_shapefile_batches, FEATURE_SCHEMA).where(F.col("reason").isNull()).drop("reason")
+
+
+# ---------------------------------------------------------------- GeoPackage (SQLite + WKB)
+
+def _wkb(buf: bytes, off: int = 0):
+    order = "<" if buf[off] == 1 else ">"
+    kind = struct.unpack(order + "I", buf[off + 1:off + 5])[0] % 1000
+    off += 5
+
+    def point(o):
+        x, y = struct.unpack(order + "2d", buf[o:o + 16])
+        return [x, y], o + 16
+
+    def line(o):
+        n = struct.unpack(order + "I", buf[o:o + 4])[0]
+        o += 4
+        pts = []
+        for _ in range(n):
+            p, o = point(o)
+            pts.append(p)
+        return pts, o
+
+    def polygon(o):
+        n = struct.unpack(order + "I", buf[o:o + 4])[0]
+        o += 4
+        rings = []
+        for _ in range(n):
+            r, o = line(o)
+            rings.append(r)
+        return rings, o
+
+    readers = {1: ("Point", point), 2: ("LineString", line), 3: ("Polygon", polygon)}
+    if kind in readers:
+        name, fn = readers[kind]
+        value, off = fn(off)
+        return name, value, off
+    if kind in (4, 5, 6):
+        n = struct.unpack(order + "I", buf[off:off + 4])[0]
+        off += 4
+        parts = []
+        for _ in range(n):
+            _, value, off = _wkb(buf, off)
+            parts.append(value)
+        return {4: "MultiPoint", 5: "MultiLineString", 6: "MultiPolygon"}[kind], parts, off
+    raise ValueError(f"unsupported WKB geometry type {kind}")
+
+
+def _gpkg_geometry(blob: bytes):
+    if blob is None:
+        return None, None
+    flags = blob[3]
+    envelope = {0: 0, 1: 32, 2: 48, 3: 48, 4: 64}.get((flags >> 1) & 0x07, 0)
+    name, value, _ = _wkb(blob, 8 + envelope)
+    return name, json.dumps(value)
+
+
+def _gpkg_batches(batches):
+    for pdf in batches:
+        out = []
+        for path, content in zip(pdf["path"], pdf["content"]):
+            conn = sqlite3.connect(":memory:")
+            try:
+                conn.deserialize(bytes(content))
+                layers = conn.execute(
+                    "SELECT c.table_name, g.column_name FROM gpkg_contents c JOIN gpkg_geometry_columns g "
+                    "ON g.table_name = c.table_name WHERE c.data_type = 'features' ORDER BY c.table_name"
+                ).fetchall()
+                running = 0
+                for table, geom_col in layers:
+                    cur = conn.execute(f'SELECT * FROM "{table}"')
+                    names = [d[0] for d in cur.description]
+                    for row in cur:
+                        rec = dict(zip(names, row))
+                        gtype, coords = _gpkg_geometry(rec.pop(geom_col))
+                        if gtype is None:
+                            continue
+                        running += 1
+                        props = {k: str(v) for k, v in rec.items() if v is not None}
+                        props["__geopackage_layer"] = table
+                        out.append((path, running, str(running), gtype, coords, props, None))
+            except (sqlite3.Error, ValueError, struct.error) as exc:
+                out.append((path, None, None, None, None, None, f"unreadable GeoPackage: {exc}"))
+            finally:
+                conn.close()
+        yield pd.DataFrame(out, columns=["source_file", "ordinal", "_id", "g__type", "g__coordinates", "fields", "reason"])
+
+
+def read_geopackages(files: DataFrame) -> DataFrame:
+    """Every spatial layer of each GeoPackage as one feature set tagged by layer; non-spatial tables skipped."""
+    return files.select("path", "content").mapInPandas(_gpkg_batches, FEATURE_SCHEMA).where(F.col("reason").isNull()).drop("reason")
+
+
+# ---------------------------------------------------------------- camera-trap project databases
+
+TEMPLATE_COLUMNS = ["Id", "Type", "Label", "DataLabel", "Tooltip", "List"]
+_CAMEL = re.compile(r"(?<=[a-z0-9])(?=[A-Z])|(?<=[A-Z])(?=[A-Z][a-z])")
+
+
+def snake(name: str) -> str:
+    return _CAMEL.sub("_", name).lower().replace("-", "_").replace(" ", "_")
+
+
+def _camera_batches(batches):
+    for pdf in batches:
+        out = []
+        for path, content in zip(pdf["path"], pdf["content"]):
+            conn = sqlite3.connect(":memory:")
+            try:
+                conn.deserialize(bytes(content))
+                tables = [r[0] for r in conn.execute("SELECT name FROM sqlite_master WHERE type = 'table'")]
+                wanted = {"DataTable": "_data", "TemplateTable": "_data_template", "FolderDataInfo": "_folder_metadata",
+                          "FolderDataTemplateTable": "_folder_metadata_template"}
+                for t in tables:
+                    m = re.fullmatch(r"Level(\d+)", t)
+                    if t not in wanted and not m:
+                        continue
+                    suffix = wanted.get(t) or f"_level_{m.group(1)}"
+                    cur = conn.execute(f'SELECT * FROM "{t}"')
+                    names = [d[0] for d in cur.description]
+                    keep = [n for n in names if not t.endswith("TemplateTable") or n in TEMPLATE_COLUMNS]
+                    mapped = {n: ("_id" if n == "Id" else snake(n)) for n in keep}
+                    if len(set(mapped.values())) != len(mapped):
+                        raise ValueError(f"column names of {t} clash after snake_case")
+                    for i, row in enumerate(cur, start=1):
+                        rec = dict(zip(names, row))
+                        fields = {mapped[n]: None if rec[n] is None else str(rec[n]) for n in keep if n != "Id"}
+                        _id = str(rec["Id"]) if rec.get("Id") is not None else str(i)
+                        out.append((path, suffix, i, _id, fields, None))
+            except (sqlite3.Error, ValueError) as exc:
+                out.append((path, None, None, None, None, f"unreadable project database: {exc}"))
+            finally:
+                conn.close()
+        yield pd.DataFrame(out, columns=["source_file", "table_name", "ordinal", "_id", "fields", "reason"])
+
+
+def read_camera_trap(files: DataFrame) -> DataFrame:
+    """Camera-trap project databases to rows of the data, template, folder metadata and level tables."""
+    return files.select("path", "content").mapInPandas(_camera_batches, TABLE_SCHEMA)
+
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
