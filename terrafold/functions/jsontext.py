@@ -8,7 +8,7 @@ floats (shortest round-trip digits, positional between 1e-4 and 1e16) with
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _SCI = r"^(-?)(\d)\.(\d+)E(-?\d+)$"
@@ -57,6 +57,27 @@ def coords_text(*cols: Column | str) -> Column:
     return F.concat(F.lit("["), F.concat_ws(", ", *parts), F.lit("]"))
 
 
+def with_json_text_map(df: DataFrame, source: str, out: str) -> DataFrame:
+    """Add ``out`` = :func:`json_text_map` of column ``source``, parsing each text only twice.
+
+    The two parses are staged as columns of their own so the optimizer keeps
+    them as single evaluations instead of repeating them at every reference.
+    """
+    staged = df.withColumn("_json_raw", F.from_json(F.col(source), "map<string,string>")).withColumn(
+        "_json_typed", F.from_json(F.col(source), "map<string,variant>")
+    )
+    texts = F.zip_with(
+        F.map_values("_json_raw"),
+        F.map_values("_json_typed"),
+        lambda r, t: F.when(r.isNull(), F.lit("null"))
+        .when(F.schema_of_variant(t) == "STRING", F.to_json(t))
+        .otherwise(r),
+    )
+    value = F.when(F.col("_json_raw").isNotNull() & F.col("_json_typed").isNotNull(),
+                   F.map_from_arrays(F.map_keys("_json_raw"), texts))
+    return staged.withColumn(out, value).drop("_json_raw", "_json_typed")
+
+
 def parse_object(col: Column | str) -> Column:
     """Parse JSON text into an ordered ``map<string, variant>``; NULL unless it is an object."""
     c = F.col(col) if isinstance(col, str) else col

@@ -11,16 +11,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from terrafold.functions.jsontext import json_text_map, json_to_text
+from terrafold.functions.jsontext import json_text_map, json_to_text, with_json_text_map
 
 EMPTY_DOC = "map<string,string>"
 ENTRY_TYPE = "array<struct<k:string,v:string,depth:int>>"
-MAX_REPEAT_DEPTH = 6
+MAX_REPEAT_DEPTH = 4
+# A JSON list or object with some key containing "/" (a quoted string with "/" followed by ":").
+GROUP_HINT = r'^\s*[\[{][\s\S]*"[^"]*/[^"]*"\s*:'
 
 
 def with_documents(rows: DataFrame, payload: str = "payload", out: str = "doc") -> DataFrame:
     """Add ``out``: the payload as a record map, NULL when the payload is not a JSON object."""
-    return rows.withColumn(out, json_text_map(F.col(payload)))
+    return with_json_text_map(rows, payload, out)
 
 
 def quarantined(rows: DataFrame, doc: str = "doc") -> DataFrame:
@@ -68,6 +70,11 @@ def latest_row(rows: DataFrame, keys: list[str], order: list[str], cols: list[st
 
 # ---------------------------------------------------------------- repeat groups
 
+def _may_be_group(v: Column) -> Column:
+    """Cheap test that a JSON value text could be a repeat group (list or object with a '/' key)."""
+    return (v.startswith("[") | v.startswith("{")) & v.rlike(GROUP_HINT)
+
+
 def _group_items(v: Column) -> Column:
     """Items of a repeat group held in JSON text ``v``, or NULL when it is not one.
 
@@ -75,13 +82,14 @@ def _group_items(v: Column) -> Column:
     or a non-empty object whose keys all contain '/' (one item). Items come
     back as record maps of compact JSON texts, in payload order.
     """
-    arr = F.transform(F.from_json(v, "array<string>"), lambda item: json_text_map(item))
-    obj = json_text_map(v)
+    hint = _may_be_group(v)
+    arr = F.transform(F.from_json(F.when(hint, v), "array<string>"), lambda item: json_text_map(item))
+    obj = json_text_map(F.when(hint, v))
     is_list = F.coalesce(
         (F.size(arr) > 0) & F.forall(arr, lambda m: F.exists(F.map_keys(m), lambda k: k.contains("/"))), F.lit(False)
     )
     is_obj = F.coalesce((F.size(obj) > 0) & F.forall(F.map_keys(obj), lambda k: k.contains("/")), F.lit(False))
-    return F.when(v.startswith("[") & is_list, arr).when(v.startswith("{") & is_obj, F.array(obj))
+    return F.when(hint & v.startswith("[") & is_list, arr).when(hint & v.startswith("{") & is_obj, F.array(obj))
 
 
 def to_entries(doc: Column) -> Column:

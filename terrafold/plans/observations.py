@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from terrafold.functions.jsontext import coords_text, json_text_map, json_to_text, parse_object
+from terrafold.functions.jsontext import coords_text, json_text_map, json_to_text, parse_object, with_json_text_map
 from terrafold.functions.names import capped_snake, media_file_name, snake_key
 from terrafold.sources.tables import read_table
 
@@ -57,8 +57,8 @@ def with_observation_properties(obs: DataFrame, out: str = "fields") -> DataFram
     key order), then the position fields lifted from ``metadata``. Each step is
     its own column so that reused arrays are computed once per row.
     """
-    tags = F.map_entries(json_text_map(F.col("tags")))
-    s1 = obs.withColumn("_snaked", F.transform(tags, lambda e: _entry(snake_key(e["key"]), property_text(e["value"]))))
+    s0 = with_json_text_map(obs, "tags", "_tags")
+    s1 = s0.withColumn("_snaked", F.transform(F.map_entries("_tags"), lambda e: _entry(snake_key(e["key"]), property_text(e["value"]))))
     s2 = s1.withColumn(
         "_ranked",
         F.transform(
@@ -69,7 +69,7 @@ def with_observation_properties(obs: DataFrame, out: str = "fields") -> DataFram
             ),
         ),
     )
-    s3 = s2.withColumn("_meta", json_text_map(F.col("metadata")))
+    s3 = with_json_text_map(s2, "metadata", "_meta")
     s3 = s3.withColumn("_pos", json_text_map(F.element_at("_meta", F.lit("position"))))
     s3 = s3.withColumn("_coords", json_text_map(F.element_at("_pos", F.lit("coords"))))
 
@@ -114,7 +114,7 @@ def with_observation_properties(obs: DataFrame, out: str = "fields") -> DataFram
     )
     unique = F.filter("_all", lambda e, i: ~F.exists(F.slice("_all", 1, i), lambda x: x["k"] == e["k"]))
     s7 = s6.withColumn(out, F.map_from_entries(F.transform(unique, lambda e: F.struct(e["k"], e["v"]))))
-    return s7.drop("_snaked", "_ranked", "_meta", "_pos", "_coords", "_meta_entries", "_before_meta", "_all")
+    return s7.drop("_tags", "_snaked", "_ranked", "_meta", "_pos", "_coords", "_meta_entries", "_before_meta", "_all")
 
 
 def _point(lon: Column, lat: Column) -> tuple[Column, Column]:

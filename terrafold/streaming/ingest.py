@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType, TimestampType
 
-from terrafold.functions.jsontext import json_text_map
+from terrafold.functions.jsontext import with_json_text_map
 from terrafold.operators.incremental import BucketedTable
 from terrafold.plans.alerts import GEOMETRY_COLLECTION, conform_alerts, latest_alert_summary
 
@@ -155,7 +155,7 @@ class RecordIngest:
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         stage = os.path.join(self.root, "_staging", f"{batch_id:010d}")
-        docs = batch.withColumn("doc", json_text_map(F.col("payload"))).persist()
+        docs = with_json_text_map(batch, "payload", "doc").persist()
         (
             docs.where(F.col("doc").isNull()).drop("doc")
             .withColumn("reason", F.lit("payload is not a JSON object")).withColumn("batch_id", F.lit(batch_id))
