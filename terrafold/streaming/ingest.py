@@ -130,6 +130,18 @@ STATE_SCHEMA = StructType([
 ])
 
 
+QUARANTINE_SCHEMA = StructType([
+    StructField("sub_id", LongType()),
+    StructField("form_uid", StringType()),
+    StructField("fetched_at", TimestampType()),
+    StructField("submitted_at", TimestampType()),
+    StructField("page_file", StringType()),
+    StructField("ordinal", LongType()),
+    StructField("payload", StringType()),
+    StructField("reason", StringType()),
+])
+
+
 def _last_per_key(entries: DataFrame) -> DataFrame:
     order = F.struct("fetched_at", "page_file", "ordinal", "value")
     best = entries.groupBy("form_uid", "sub_id", "key").agg(F.max_by(F.struct("value", "fetched_at", "page_file", "ordinal"), order).alias("r"))
@@ -148,6 +160,9 @@ class RecordIngest:
         self.spark = spark
         self.root = root
         self.state = BucketedTable(spark, os.path.join(root, "records"), ["form_uid", "sub_id"], STATE_SCHEMA, RECORD_BUCKETS)
+        self.quarantine = BucketedTable(
+            spark, os.path.join(root, "quarantine"), ["form_uid", "sub_id", "page_file", "ordinal"], QUARANTINE_SCHEMA, 8,
+        )
         self.columns = BucketedTable(
             spark, os.path.join(root, "columns"), ["form_uid"],
             StructType([StructField("form_uid", StringType()), StructField("key", StringType())]), 16,
@@ -156,12 +171,8 @@ class RecordIngest:
     def process(self, batch: DataFrame, batch_id: int) -> None:
         stage = os.path.join(self.root, "_staging", f"{batch_id:010d}")
         docs = with_json_text_map(batch, "payload", "doc").persist()
-        (
-            docs.where(F.col("doc").isNull()).drop("doc")
-            .withColumn("reason", F.lit("payload is not a JSON object")).withColumn("batch_id", F.lit(batch_id))
-            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id")
-            .parquet(os.path.join(self.root, "quarantine"))
-        )
+        bad = docs.where(F.col("doc").isNull()).drop("doc").withColumn("reason", F.lit("payload is not a JSON object"))
+        self.quarantine.update(bad, lambda old, new: old.unionByName(new).distinct(), os.path.join(stage, "quarantine"))
         entries = docs.where(F.col("doc").isNotNull()).select(
             "form_uid", "sub_id", "fetched_at", "page_file", "ordinal", F.explode("doc").alias("key", "value")
         ).select(*[f.name for f in STATE_SCHEMA.fields])
