@@ -16,7 +16,9 @@ def pair_with_all(large: DataFrame, small: DataFrame, chunks: int | None = None)
     """Every (large row, small row) combination as one frame of both columns."""
     spark = large.sparkSession
     if chunks is None:
-        chunks = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+        # one chunk per small-side row up to the shuffle width: a few projects replicate each alert a few times
+        width = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+        chunks = min(width, small.count())
     chunks = max(1, chunks)
     tagged_small = small.withColumn("_chunk", F.pmod(F.xxhash64(*small.columns), F.lit(chunks)).cast("int"))
     replicated = large.withColumn("_chunk", F.explode(F.sequence(F.lit(0), F.lit(chunks - 1))))

@@ -57,9 +57,12 @@ def merge_latest(rows: DataFrame, keys: list[str], order: list[str], doc: str =
     A single shuffle on ``keys``; each group holds only the versions of one
     record (re-sends), never a whole form.
     """
-    item = F.struct(F.struct(*order).alias("o"), F.col(doc).alias("doc"))
-    aggs = [fold_in_order(F.collect_list(item)).alias(doc)] + list(extra_aggs or [])
-    return rows.where(F.col(doc).isNotNull()).groupBy(*keys).agg(*aggs)
+    # unparsable rows are left out of the list (collect_list skips NULL) instead of filtered
+    # beforehand, so the parse is not repeated in a pushed-down filter
+    item = F.when(F.col(doc).isNotNull(), F.struct(F.struct(*order).alias("o"), F.col(doc).alias("doc")))
+    aggs = [F.collect_list(item).alias("_items")] + list(extra_aggs or [])
+    grouped = rows.groupBy(*keys).agg(*aggs).where(F.size("_items") > 0)
+    return grouped.withColumn(doc, fold_in_order(F.col("_items"))).drop("_items")
 
 
 def latest_row(rows: DataFrame, keys: list[str], order: list[str], cols: list[str]) -> DataFrame:

@@ -40,11 +40,12 @@ def documents(submissions: DataFrame) -> DataFrame:
 
 def current_records(submissions: DataFrame) -> DataFrame:
     """One merged record per (form_uid, sub_id) with version count and last landing time."""
+    # distinct payload texts are counted through their hashes, inside the same single shuffle
     return merge_latest(
         documents(submissions), KEYS, ORDER,
         extra_aggs=[
-            F.count_distinct("payload").alias("versions"),
-            F.max("fetched_at").alias("last_fetched_at"),
+            F.size(F.collect_set(F.when(F.col("doc").isNotNull(), F.xxhash64("payload")))).cast("long").alias("versions"),
+            F.max(F.when(F.col("doc").isNotNull(), F.col("fetched_at"))).alias("last_fetched_at"),
         ],
     )
 
@@ -102,15 +103,15 @@ def column_map(submissions: DataFrame, existing: DataFrame | None = None) -> Dat
 
 def _phase_records(submissions: DataFrame, cutoff: str) -> DataFrame:
     """Target (before cutoff) and batch (at or after) records side by side, one shuffle."""
-    docs = documents(submissions).where(F.col("doc").isNotNull())
+    docs = documents(submissions)
     batch = F.col("fetched_at") >= F.lit(cutoff).cast("timestamp")
-    item = F.struct(F.struct(*ORDER).alias("o"), F.col("doc").alias("doc"))
+    item = F.when(F.col("doc").isNotNull(), F.struct(F.struct(*ORDER).alias("o"), F.col("doc").alias("doc")))
     from terrafold.operators.records import fold_in_order
 
     grouped = docs.groupBy(*KEYS).agg(
         F.collect_list(F.when(~batch, item)).alias("_t"),
         F.collect_list(F.when(batch, item)).alias("_b"),
-    )
+    ).where((F.size("_t") > 0) | (F.size("_b") > 0))
     return grouped.select(
         *KEYS,
         F.when(F.size("_t") > 0, fold_in_order(F.col("_t"))).alias("target"),
