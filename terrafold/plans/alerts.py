@@ -469,4 +469,11 @@ def changed_alert_files(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def alerts_geojson_export(spark: SparkSession, base_dir: str) -> DataFrame:
-    return alert_features(_loaded(spark, base_dir))
+    """Feature per loaded alert; also written as FeatureCollection files per territory under the shared folder."""
+    from terrafold.operators.export import write_feature_collections
+    from terrafold.session import shared_dir
+
+    features = alert_features(_loaded(spark, base_dir))
+    out = shared_dir(spark, "alerts-geojson")
+    write_feature_collections(features, out)
+    return features

@@ -182,7 +182,15 @@ def forest_alert_area_filter(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def forest_alerts_geojson_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    return geojson_lines(keyed_alerts(read_table(spark, base_dir, "forest_alerts")))
+    """Line per forest alert; also written as line-delimited files per territory under the shared folder."""
+    from terrafold.operators.export import write_lines
+    from terrafold.session import shared_dir
+
+    keyed = keyed_alerts(read_table(spark, base_dir, "forest_alerts"))
+    lines = geojson_lines(keyed)
+    write_lines(lines.join(keyed.select("alert_id", "territory_id"), "alert_id"), shared_dir(spark, "forest-lines"),
+                "territory_id", "line")
+    return lines
 
 
 def web_mercator_reprojection(spark: SparkSession, base_dir: str) -> DataFrame:

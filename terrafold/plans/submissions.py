@@ -525,11 +525,21 @@ def dataset_profile(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def records_csv_export(spark: SparkSession, base_dir: str) -> DataFrame:
-    return csv_lines(current_records(_subs(spark, base_dir)))
+    """CSV line per current record; also written as CSV file sets per form under the shared folder."""
+    from terrafold.session import shared_dir
+
+    lines = csv_lines(current_records(_subs(spark, base_dir)))
+    write_csv_per_form(lines, shared_dir(spark, "records-csv"))
+    return lines
 
 
 def raw_payload_archive(spark: SparkSession, base_dir: str) -> DataFrame:
-    return archive_rows(_subs(spark, base_dir))
+    """Distinct raw page items; also written as JSON under one folder per dataset in the shared folder."""
+    from terrafold.session import shared_dir
+
+    rows = archive_rows(_subs(spark, base_dir))
+    write_archive(rows, shared_dir(spark, "raw-archive"))
+    return rows
 
 
 def kobo_submissions_load(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -149,3 +149,17 @@ def test_csv_files_per_form_start_with_header(spark, scratch_dir):
     assert len(heads) >= 2
     assert all(r["h"] == "_id,v" for r in heads)
     assert sum(r["n"] - 1 for r in heads) == 39
+
+
+def test_feature_collections_are_bounded_and_valid(spark, scratch_dir):
+    from terrafold.operators.export import write_feature_collections
+
+    feats = spark.createDataFrame(
+        [(1 if i < 45 else 2, f"id{i}", json.dumps({"type": "Feature", "id": f"id{i}", "geometry": None, "properties": {}}))
+         for i in range(50)], "territory_id long, _id string, feature string")
+    write_feature_collections(feats, scratch_dir, rows_per_file=10)
+    texts = spark.read.text(scratch_dir, wholetext=True).collect()
+    docs = [json.loads(r["value"]) for r in texts]
+    assert all(d["type"] == "FeatureCollection" and 0 < len(d["features"]) for d in docs)
+    assert sum(len(d["features"]) for d in docs) == 50
+    assert len(docs) >= 6
