@@ -105,3 +105,24 @@ def test_json_to_text(spark):
     texts = ['"abc"', "null", "12", '{"a":1}', '"quote \\" inside"']
     got = [r[0] for r in spark.createDataFrame([(t,) for t in texts], "t string").select(json_to_text(F.col("t"))).collect()]
     assert got == ["abc", None, "12", '{"a":1}', 'quote " inside']
+
+
+def test_clean_text_and_link_merge(spark):
+    from terrafold.sources.geo import _clean_props
+
+    # made-up properties of an exported waypoint
+    df = spark.createDataFrame([({"desc": "<b>Big</b>\n  tree", "link": "http://a", "link2_href": "http://b",
+                                  "link3_href": "http://a", "name": "None", "ele": ""},)], "m map<string,string>")
+    got = df.select(_clean_props(F.col("m")).alias("p")).first()["p"]
+    assert got == {"desc": "Big tree", "link": "http://a http://b"}
+
+
+def test_page_items_follow_envelopes(spark):
+    from terrafold.sources.pages import page_items
+
+    # made-up landed pages
+    pages = spark.createDataFrame([("p1.json", '{"count": 2, "results": [{"_id": 1}, {"_id": 2}]}'),
+                                   ("p2.json", '{"error": "rate limited"}')], "page_file string, page string")
+    items, refused = page_items(pages, "results")
+    assert [(r.page_file, r.ordinal) for r in items.orderBy("ordinal").collect()] == [("p1.json", 1), ("p1.json", 2)]
+    assert [r.page_file for r in refused.collect()] == ["p2.json"]
