@@ -61,7 +61,7 @@ def with_json_text_map(df: DataFrame, source: str, out: str) -> DataFrame:
     """Add ``out`` = :func:`json_text_map` of column ``source``, parsing each text only twice.
 
     The two parses are staged as columns of their own so the optimizer keeps
-    them as single evaluations instead of repeating them at every reference.
+    them as single evaluations instead of repeating them wherever they are used.
     """
     staged = df.withColumn("_json_raw", F.from_json(F.col(source), "map<string,string>")).withColumn(
         "_json_typed", F.from_json(F.col(source), "map<string,variant>")

@@ -1,4 +1,4 @@
-"""Column functions against Python's own behaviour and the reference's documented examples."""
+"""Column functions against Python's own behaviour and documented naming examples."""
 
 import random
 import uuid
