@@ -4,7 +4,9 @@ WITH f AS (
   SELECT * FROM submissions
   WHERE form_uid IN (SELECT form_uid FROM f) AND json_valid(payload) AND json_type(payload) = 'OBJECT'
 ), k AS (
-  SELECT form_uid, sub_id, fetched_at, page_file, ordinal, payload, unnest(json_keys(payload)) AS key FROM p
+  SELECT form_uid, json_extract_string(payload, '$.__id') AS sub_id, fetched_at, page_file, ordinal, payload,
+         unnest(json_keys(payload)) AS key
+  FROM p WHERE json_extract_string(payload, '$.__id') IS NOT NULL
 ), kv AS (
   SELECT *, json_extract(payload, '/' || replace(replace(key, '~', '~0'), '/', '~1')) AS val FROM k
 ), lv AS (

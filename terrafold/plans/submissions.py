@@ -289,6 +289,19 @@ def write_archive(rows: DataFrame, out_dir: str) -> None:
 
 # ---------------------------------------------------------------- per-source loads
 
+RECORD_KEYS = ["form_uid", "_rid"]
+
+
+def _with_record_id(docs: DataFrame, id_key: str) -> DataFrame:
+    """Add ``_rid``, the record id a source puts in its payload; rows of one id merge whatever their sub_id."""
+    return docs.withColumn("_rid", json_to_text(F.element_at("doc", F.lit(id_key))))
+
+
+def _keyed(merged: DataFrame) -> DataFrame:
+    """Drop records whose payloads carry no id (they cannot be upserted by key)."""
+    return merged.where(F.col("_rid").isNotNull())
+
+
 def _form_stamps(forms: DataFrame, source: str) -> DataFrame:
     return forms.where(F.col("source") == source).select("form_uid", F.col("form_name").alias("dataset_name"))
 
@@ -301,9 +314,9 @@ def _point_from_pair(lon: Column, lat: Column) -> tuple[Column, Column]:
 def kobo_records(submissions: DataFrame, forms: DataFrame) -> DataFrame:
     """KoboToolbox records per form: merged per submission, repeats flattened, geolocation as a Point."""
     stamps = _form_stamps(forms, "kobotoolbox")
-    rows = documents(submissions.join(stamps.select("form_uid"), "form_uid", "left_semi")).where(F.col("doc").isNotNull())
-    # keys merge per submission first (last supplied value wins), then repeat groups flatten
-    merged = flattened_documents(merge_latest(rows, KEYS, ORDER))
+    rows = _with_record_id(documents(submissions.join(stamps.select("form_uid"), "form_uid", "left_semi")), "_id")
+    # keys merge per record first (last supplied value wins), then repeat groups flatten
+    merged = flattened_documents(_keyed(merge_latest(rows, RECORD_KEYS, ORDER)))
     geo = F.element_at("doc", F.lit("_geolocation"))
     inner = F.when(geo.startswith('"'), json_to_text(geo)).otherwise(geo)
     pair = F.from_json(inner, "array<double>")
@@ -312,7 +325,7 @@ def kobo_records(submissions: DataFrame, forms: DataFrame) -> DataFrame:
     g_type, g_coords = _point_from_pair(lon, lat)
     return merged.join(stamps, "form_uid").select(
         "form_uid",
-        json_to_text(F.element_at("doc", F.lit("_id"))).alias("_id"),
+        F.col("_rid").alias("_id"),
         text_fields(F.map_filter("doc", lambda k, v: ~k.isin("_id", "_geolocation"))).alias("fields"),
         g_type.alias("g__type"), g_coords.alias("g__coordinates"),
         "dataset_name", F.lit(SOURCE_NAMES["kobotoolbox"]).alias("data_source"),
@@ -322,8 +335,8 @@ def kobo_records(submissions: DataFrame, forms: DataFrame) -> DataFrame:
 def odk_records(submissions: DataFrame, forms: DataFrame) -> DataFrame:
     """ODK records per form keyed by ``__id``, with a Point from ``location.coordinates``."""
     stamps = _form_stamps(forms, "odk")
-    rows = documents(submissions.join(stamps.select("form_uid"), "form_uid", "left_semi"))
-    merged = merge_latest(rows, KEYS, ORDER)
+    rows = _with_record_id(documents(submissions.join(stamps.select("form_uid"), "form_uid", "left_semi")), "__id")
+    merged = _keyed(merge_latest(rows, RECORD_KEYS, ORDER))
     coords = F.from_json(
         F.to_json(F.try_variant_get(F.try_parse_json(F.element_at("doc", F.lit("location"))), "$.coordinates", "variant")),
         "array<double>",
@@ -332,7 +345,7 @@ def odk_records(submissions: DataFrame, forms: DataFrame) -> DataFrame:
     g_type, g_coords = _point_from_pair(F.when(ok, F.get(coords, 0)), F.when(ok, F.get(coords, 1)))
     return merged.join(stamps, "form_uid").select(
         "form_uid",
-        json_to_text(F.element_at("doc", F.lit("__id"))).alias("_id"),
+        F.col("_rid").alias("_id"),
         text_fields(F.map_filter("doc", lambda k, v: ~k.isin("__id", "location"))).alias("fields"),
         g_type.alias("g__type"), g_coords.alias("g__coordinates"),
         "dataset_name", F.lit(SOURCE_NAMES["odk"]).alias("data_source"),
@@ -346,8 +359,8 @@ def _numeric_json(v: Column) -> Column:
 def epicollect_records(submissions: DataFrame, forms: DataFrame) -> DataFrame:
     """EpiCollect entries per form keyed by ``ec5_uuid``, Point from the first usable location object."""
     stamps = _form_stamps(forms, "epicollect")
-    rows = documents(submissions.join(stamps.select("form_uid"), "form_uid", "left_semi"))
-    merged = merge_latest(rows, KEYS, ORDER)
+    rows = _with_record_id(documents(submissions.join(stamps.select("form_uid"), "form_uid", "left_semi")), "ec5_uuid")
+    merged = _keyed(merge_latest(rows, RECORD_KEYS, ORDER))
     located = merged.withColumn(
         "_locs",
         F.filter(
@@ -368,7 +381,7 @@ def epicollect_records(submissions: DataFrame, forms: DataFrame) -> DataFrame:
     g_type, g_coords = _point_from_pair(lon, lat)
     return located.join(stamps, "form_uid").select(
         "form_uid",
-        json_to_text(F.element_at("doc", F.lit("ec5_uuid"))).alias("_id"),
+        F.col("_rid").alias("_id"),
         text_fields(F.map_filter("doc", lambda k, v: k != "ec5_uuid")).alias("fields"),
         g_type.alias("g__type"), g_coords.alias("g__coordinates"),
         "dataset_name", F.lit(SOURCE_NAMES["epicollect"]).alias("data_source"),
