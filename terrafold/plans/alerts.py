@@ -381,6 +381,18 @@ def changed_files(stored_files: DataFrame, lake_prefix: str = "datalake/alerts/"
     return j.select("path", reason.alias("reason"), "length").where(F.col("reason").isNotNull())
 
 
+def missing_previews(stored_files: DataFrame, store: str = "bucket") -> DataFrame:
+    """Alert rasters (``.tif``/``.tiff``) that have no ``.jpg`` preview with the same stem in the same store."""
+    files = stored_files.where(F.col("store") == store).select("path")
+    stem = F.regexp_replace("path", r"\.[^./]*$", "")
+    ext = F.lower(F.regexp_extract("path", r"\.([^./]+)$", 1))
+    rasters = files.where(ext.isin("tif", "tiff")).select("path", stem.alias("stem"))
+    previews = files.where(ext.isin("jpg", "jpeg")).select(stem.alias("stem")).distinct()
+    return rasters.join(previews, "stem", "left_anti").select(
+        "path", F.concat(F.col("stem"), F.lit(".jpg")).alias("preview_path")
+    )
+
+
 # ---------------------------------------------------------------- exports
 
 def alert_features(loaded: DataFrame) -> DataFrame:

@@ -20,6 +20,7 @@ from terrafold.plans.alerts import (
     conform_history,
     latest_alert_summary,
     latest_history_summary,
+    missing_previews,
     notification_rows,
     sync_selection,
 )
@@ -40,6 +41,7 @@ def run_alert_flow(spark: SparkSession, base_dir: str, out_dir: str, as_of: str
     outputs = {
         "sync": to_sync, "alerts": alerts, "history": history, "latest_stats": stats,
         "alert_outbox": payloads, "notification_outbox": messages,
+        "previews_to_make": missing_previews(stored),
     }
     for name, df in outputs.items():
         df.write.mode("overwrite").parquet(os.path.join(out_dir, name))

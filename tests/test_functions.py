@@ -126,3 +126,15 @@ def test_page_items_follow_envelopes(spark):
     items, refused = page_items(pages, "results")
     assert [(r.page_file, r.ordinal) for r in items.orderBy("ordinal").collect()] == [("p1.json", 1), ("p1.json", 2)]
     assert [r.page_file for r in refused.collect()] == ["p2.json"]
+
+
+def test_missing_previews(spark):
+    from terrafold.plans.alerts import missing_previews
+
+    # made-up bucket listing
+    listing = spark.createDataFrame(
+        [("1/raster/2024/09/a_1.tif", "bucket"), ("1/raster/2024/09/a_1.jpg", "bucket"),
+         ("1/raster/2024/09/a_2.tif", "bucket"), ("datalake/x/a_3.tif", "lake")],
+        "path string, store string")
+    got = [(r.path, r.preview_path) for r in missing_previews(listing).collect()]
+    assert got == [("1/raster/2024/09/a_2.tif", "1/raster/2024/09/a_2.jpg")]
