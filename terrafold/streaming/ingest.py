@@ -52,7 +52,10 @@ class AlertIngest:
     State lives in three tables under ``root``: raw alert rows (bucketed by
     alert id), the rejection status of every file seen, and the loaded alerts
     table (bucketed by alert id; alerts that lose all their rows are kept as
-    dead rows). Latest statistics are refreshed after each batch.
+    dead rows). Only the buckets of affected alerts are read and rewritten;
+    the whole raw table is read only when a batch brings a GeometryCollection
+    for a file, to find that file's earlier alerts. Latest statistics are
+    refreshed after each batch.
     """
 
     def __init__(self, spark: SparkSession, root: str, raw_schema: StructType):
@@ -80,14 +83,16 @@ class AlertIngest:
         keyed = batch.where(F.col("alert_id").isNotNull() & (F.col("alert_id") != ""))
         self.raw.update(keyed, lambda old, new: old.unionByName(new).distinct(), os.path.join(stage, "raw"))
 
-        raw = self.raw.read().drop("bucket")
-        batch_files = batch.select("source_file").distinct()
-        affected = (
-            keyed.select("alert_id")
-            .unionByName(raw.join(batch_files, "source_file", "left_semi").select("alert_id"))
-            .distinct()
-        )
-        rows = raw.join(affected, "alert_id", "left_semi")
+        # alerts to recompute: those in this batch, plus earlier alerts of files this batch rejects
+        affected = keyed.select("alert_id").distinct()
+        gc_files = batch.where(F.col("geometry_type") == GEOMETRY_COLLECTION).select("source_file").distinct()
+        if not gc_files.isEmpty():
+            earlier = self.raw.read().join(gc_files, "source_file", "left_semi").select("alert_id")
+            affected = affected.unionByName(earlier).distinct()
+        affected = affected.persist()
+        buckets = [r[0] for r in self.raw.with_bucket(affected).select("bucket").distinct().collect()]
+        # raw rows of the affected alerts live in known buckets, so the read prunes partitions
+        rows = self.raw.read().where(F.col("bucket").isin(buckets)).drop("bucket").join(affected, "alert_id", "left_semi")
         status = self.files.read().drop("bucket")
         accepted = rows.join(status.where(~F.col("has_gc")), "source_file", "left_semi")
         recomputed = conform_alerts(accepted).withColumn("live", F.lit(True))
@@ -103,6 +108,7 @@ class AlertIngest:
 
         self.loaded.update(changed, combine, os.path.join(stage, "alerts"))
         latest_alert_summary(self.current()).write.mode("overwrite").parquet(self.stats_path)
+        affected.unpersist()
         batch.unpersist()
 
     def current(self) -> DataFrame:
