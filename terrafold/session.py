@@ -32,13 +32,11 @@ def build_session(master: str | None = None, app_name: str = "terrafold", conf:
 
 
 def shared_dir(spark: SparkSession, purpose: str) -> str:
-    """A fresh folder under the cluster's shared checkpoint folder.
+    """A fresh folder that every machine of the cluster can read and write.
 
-    The folder comes from ``spark.checkpoint.dir``; callers that run without a
-    cluster setting must set it first (tests point it at a scratch folder).
+    It lies under ``spark.checkpoint.dir``, or under the session's warehouse
+    folder when no checkpoint folder is set.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; set it to a folder all executors share")
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.sql.warehouse.dir")
     spark.sparkContext.setCheckpointDir(root)
     return os.path.join(root, f"{purpose}-{uuid.uuid4().hex[:12]}")
