@@ -145,7 +145,7 @@ def flatten_repeats(df: DataFrame, entries: str, max_depth: int = MAX_REPEAT_DEP
 def entries_to_doc(entries: Column) -> Column:
     """Entries back to a record map; a repeated key keeps its last value."""
     unique = F.filter(
-        entries, lambda e, i: ~F.exists(F.slice(entries, i + 2, 1 << 20), lambda x: x["k"] == e["k"])
+        entries, lambda e, i: ~F.exists(F.slice(entries, i + 2, F.size(entries)), lambda x: x["k"] == e["k"])
     )
     return F.map_from_entries(F.transform(unique, lambda e: F.struct(e["k"], e["v"])))
 

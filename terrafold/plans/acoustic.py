@@ -18,8 +18,8 @@ TABLES = ["deployments", "human_readable_labels", "labels", "sites", "sound_file
 
 
 def route(paths: DataFrame) -> DataFrame:
-    """``source_file`` to (bundle, table) by first substring match of the file name or folder."""
-    name = F.lower(F.col("source_file"))
+    """``source_file`` to (bundle, table) by the first table name in its file name, or in a ``table=`` folder around it."""
+    name = F.lower(F.regexp_extract("source_file", r"(?:/table=[^/]*)?/?[^/]*$", 0))
     table = None
     for t in TABLES:
         table = F.when(name.contains(t), F.lit(t)) if table is None else table.when(name.contains(t), F.lit(t))

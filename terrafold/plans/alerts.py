@@ -9,7 +9,7 @@ period of either source feeds the notification outbox.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terrafold.functions.dates import cutoff_pair, label_to_triple, period_at_least
@@ -79,14 +79,14 @@ def rejected_alert_files(alerts: DataFrame) -> DataFrame:
 def loadable_alert_rows(alerts: DataFrame) -> DataFrame:
     """Rows of accepted files that carry an alert id.
 
-    A window per file flags files holding a GeometryCollection, so the check
-    costs one shuffle by file and no join back.
+    The few files holding a GeometryCollection are found by a filter that the
+    scan applies, so that no file's rows have to meet in one task. Rows without
+    a source file are judged one by one.
     """
-    per_file = Window.partitionBy("source_file")
-    flagged = alerts.withColumn(
-        "_file_has_gc", F.max((F.col("geometry_type") == GEOMETRY_COLLECTION).cast("int")).over(per_file)
-    )
-    return flagged.where((F.col("_file_has_gc") == 0) & ~_blank(F.col("alert_id"))).drop("_file_has_gc")
+    refused = F.col("geometry_type") == GEOMETRY_COLLECTION
+    files = alerts.where(refused & F.col("source_file").isNotNull()).select("source_file").distinct()
+    kept = alerts.where(~F.coalesce(refused, F.lit(False)) & ~_blank(F.col("alert_id")))
+    return kept.join(files, "source_file", "left_anti")
 
 
 # ---------------------------------------------------------------- typed load
@@ -266,9 +266,10 @@ def unposted(loaded: DataFrame, posted: DataFrame) -> DataFrame:
     return undelivered(_alert_ids(loaded), posted).select("project_id", "alert_id")
 
 
-def _t15(date_text: Column) -> Column:
-    ok = date_text.rlike(r"^\d{4}-\d{2}-\d{2}$") & F.try_to_date(date_text, "yyyy-MM-dd").isNotNull()
-    return F.when(ok, F.concat(date_text, F.lit("T15:00:00Z")))
+def _t15(date_text: Column, other: Column) -> Column:
+    """The date at 15:00 UTC; null unless both dates of the pair are ISO dates."""
+    ok = lambda text: text.rlike(r"^\d{4}-\d{2}-\d{2}$") & F.try_to_date(text, "yyyy-MM-dd").isNotNull()
+    return F.when(ok(date_text) & ok(other), F.concat(date_text, F.lit("T15:00:00Z")))
 
 
 def alert_payload_rows(loaded: DataFrame, posted: DataFrame) -> DataFrame:
@@ -280,8 +281,8 @@ def alert_payload_rows(loaded: DataFrame, posted: DataFrame) -> DataFrame:
     """
     payload = loaded.where(~_blank(F.col("alert_id"))).select(
         "alert_id",
-        _t15(F.col("date_start_t0")).alias("detection_start"),
-        _t15(F.col("date_end_t0")).alias("detection_end"),
+        _t15(F.col("date_start_t0"), F.col("date_end_t0")).alias("detection_start"),
+        _t15(F.col("date_end_t0"), F.col("date_start_t0")).alias("detection_end"),
         F.col("g__type").alias("geometry_type"),
         F.col("g__coordinates").alias("coordinates"),
         "alert_type",
