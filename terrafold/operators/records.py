@@ -8,14 +8,19 @@ and compared like any map. Object keys keep payload order.
 
 from __future__ import annotations
 
+import json
+import sys
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from terrafold.functions.jsontext import json_text_map, json_to_text, with_json_text_map
+from terrafold.functions.jsontext import json_to_text, with_json_text_map
 
 EMPTY_DOC = "map<string,string>"
 ENTRY_TYPE = "array<struct<k:string,v:string,depth:int>>"
-MAX_REPEAT_DEPTH = 4
 # A JSON list or object with some key containing "/" (a quoted string with "/" followed by ":").
 GROUP_HINT = r'^\s*[\[{][\s\S]*"[^"]*/[^"]*"\s*:'
 
@@ -78,68 +83,43 @@ def _may_be_group(v: Column) -> Column:
     return (v.startswith("[") | v.startswith("{")) & v.rlike(GROUP_HINT)
 
 
-def _group_items(v: Column) -> Column:
-    """Items of a repeat group held in JSON text ``v``, or NULL when it is not one.
+def to_entries(doc: Column) -> Column:
+    return F.transform(F.map_entries(doc), lambda e: F.struct(e["key"].alias("k"), e["value"].alias("v"), F.lit(0).alias("depth")))
 
-    A group is a non-empty list of objects that each have some key with '/',
-    or a non-empty object whose keys all contain '/' (one item). Items come
-    back as record maps of compact JSON texts, in payload order.
-    """
-    hint = _may_be_group(v)
-    arr = F.transform(F.from_json(F.when(hint, v), "array<string>"), lambda item: json_text_map(item))
-    obj = json_text_map(F.when(hint, v))
-    is_list = F.coalesce(
-        (F.size(arr) > 0) & F.forall(arr, lambda m: F.exists(F.map_keys(m), lambda k: k.contains("/"))), F.lit(False)
-    )
-    is_obj = F.coalesce((F.size(obj) > 0) & F.forall(F.map_keys(obj), lambda k: k.contains("/")), F.lit(False))
-    return F.when(hint & v.startswith("[") & is_list, arr).when(hint & v.startswith("{") & is_obj, F.array(obj))
 
+def _group_fields(value: object, path: str = "", depth: int = 0) -> Iterator[dict]:
+    """Fields of a repeat group at every depth, with their path below it; a value that is no group gives itself.
 
-def to_entries(doc: Column) -> Column:
-    return F.transform(F.map_entries(doc), lambda e: F.struct(e["key"].alias("k"), e["value"].alias("v"), F.lit(0).alias("depth")))
+    A group is a list of objects that each have some key with ``/``, or an
+    object that has only such keys (one item).
+    """
+    items = [value] if isinstance(value, dict) and all("/" in key for key in value) else value
+    if items and isinstance(items, list) and all(isinstance(item, dict) and any("/" in key for key in item) for item in items):
+        for i, item in enumerate(items, start=1):
+            for key, inner in item.items():
+                yield from _group_fields(inner, f"{path}/{i}/{key.rsplit('/', 1)[-1]}", depth + 1)
+    else:
+        yield {"path": path, "v": json.dumps(value, ensure_ascii=False, separators=(",", ":")), "depth": depth}
 
 
-def flatten_repeats(df: DataFrame, entries: str, max_depth: int = MAX_REPEAT_DEPTH) -> DataFrame:
-    """Expand repeat groups in an entries column into ``<key>/<i>/<last segment>`` entries.
+def flatten_repeats(df: DataFrame, entries: str) -> DataFrame:
+    """Expand repeat groups in an entries column into ``<key>/<i>/<last segment>`` entries, however deep they lie.
 
-    One pass per nesting level, each pass two projections (parse, then
-    expand), all inside the JVM. Levels deeper than ``max_depth`` stay as JSON.
+    Only values that may be groups are handed to Python; all others stay as they are.
     """
-    out = df
-    for _ in range(max_depth):
-        out = out.withColumn(
-            entries,
-            F.transform(entries, lambda e: F.struct(e["k"].alias("k"), e["v"].alias("v"), e["depth"].alias("depth"),
-                                                     _group_items(e["v"]).alias("items"))),
-        )
-        out = out.withColumn(
-            entries,
-            F.flatten(
-                F.transform(
-                    entries,
-                    lambda e: F.when(
-                        e["items"].isNull(),
-                        F.array(F.struct(e["k"].alias("k"), e["v"].alias("v"), e["depth"].alias("depth"))),
-                    ).otherwise(
-                        F.flatten(
-                            F.transform(
-                                e["items"],
-                                lambda m, i: F.transform(
-                                    F.map_entries(m),
-                                    lambda x: F.struct(
-                                        F.concat_ws("/", e["k"], (i + 1).cast("string"),
-                                                    F.element_at(F.split(x["key"], "/"), -1)).alias("k"),
-                                        x["value"].alias("v"),
-                                        (e["depth"] + 1).alias("depth"),
-                                    ),
-                                ),
-                            )
-                        )
-                    ),
-                )
-            ),
-        )
-    return out
+
+    @F.pandas_udf("array<array<struct<path:string,v:string,depth:int>>>")
+    def expanded(rows: pd.Series) -> pd.Series:
+        return pd.Series([None if row is None else [None if v is None else list(_group_fields(json.loads(v))) for v in row] for row in rows], dtype=object)
+
+    # declared nondeterministic, so that filters inferred from later explodes don't repeat it
+    expanded = expanded.asNondeterministic()
+    held = F.when(F.exists(entries, lambda e: _may_be_group(e["v"])), F.transform(entries, lambda e: F.when(_may_be_group(e["v"]), e["v"])))
+    below = lambda e: lambda g: F.struct(
+        F.concat(e["k"], g["path"]).alias("k"), F.when(g["depth"] == 0, e["v"]).otherwise(g["v"]).alias("v"), g["depth"].alias("depth")
+    )
+    fields = F.transform(entries, lambda e, i: F.coalesce(F.transform(F.get("_groups", i), below(e)), F.array(e)))
+    return df.withColumn("_groups", expanded(held)).withColumn(entries, F.flatten(fields)).drop("_groups")
 
 
 def entries_to_doc(entries: Column) -> Column:
@@ -150,10 +130,10 @@ def entries_to_doc(entries: Column) -> Column:
     return F.map_from_entries(F.transform(unique, lambda e: F.struct(e["k"], e["v"])))
 
 
-def flattened_documents(df: DataFrame, doc: str = "doc", max_depth: int = MAX_REPEAT_DEPTH) -> DataFrame:
+def flattened_documents(df: DataFrame, doc: str = "doc") -> DataFrame:
     """Replace ``doc`` by its repeat-flattened record."""
     staged = df.withColumn("_entries", to_entries(F.col(doc)))
-    staged = flatten_repeats(staged, "_entries", max_depth)
+    staged = flatten_repeats(staged, "_entries")
     return staged.withColumn(doc, entries_to_doc(F.col("_entries"))).drop("_entries")
 
 
@@ -169,3 +149,6 @@ def csv_cell(text: Column) -> Column:
     t = F.coalesce(text, F.lit(""))
     needs = t.rlike('[,"\r\n]')
     return F.when(needs, F.concat(F.lit('"'), F.replace(t, F.lit('"'), F.lit('""')), F.lit('"'))).otherwise(t)
+
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

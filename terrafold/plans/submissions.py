@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from terrafold.functions.jsontext import coords_text, json_to_text
+from terrafold.operators.columnmap import assign_names
 from terrafold.operators.records import (
     csv_cell,
     flatten_repeats,
@@ -64,39 +65,15 @@ def long_fields(records: DataFrame) -> DataFrame:
 def column_map(submissions: DataFrame, existing: DataFrame | None = None) -> DataFrame:
     """Stored column name for every flattened raw key of each form, in first-seen order.
 
-    Keys are found with a distributed distinct; names are assigned per form
-    by ``applyInPandas`` over that form's distinct keys only (schema-sized
-    groups). Names already in ``existing`` never change; new keys append.
+    Names already in ``existing``, an earlier map, never change; new keys come after them.
     """
-    from terrafold.operators.columnmap import assign_names, MAP_SCHEMA
-
     docs = documents(submissions).where(F.col("doc").isNotNull()).select(
         "form_uid", *ORDER, to_entries(F.col("doc")).alias("_e")
     )
     flat = flatten_repeats(docs, "_e")
     keys = flat.select("form_uid", *ORDER, F.posexplode(F.transform("_e", lambda e: e["k"])).alias("key_pos", "original_column"))
-    first_seen = keys.groupBy("form_uid", "original_column").agg(
-        F.min(F.struct(*ORDER, "key_pos")).alias("first_seen")
-    )
-    new = first_seen.select(
-        "form_uid", "original_column", F.lit(None).cast("string").alias("sql_column"), "first_seen",
-        F.lit(False).alias("known"),
-    )
-    if existing is not None:
-        old = existing.select(
-            "form_uid", "original_column", "sql_column",
-            F.struct(F.lit(None).cast("timestamp").alias("fetched_at"), F.lit(None).cast("string").alias("page_file"),
-                     F.col("position").alias("ordinal"), F.lit(0).alias("key_pos")).alias("first_seen"),
-            F.lit(True).alias("known"),
-        )
-        new = old.unionByName(new.join(existing.select("form_uid", "original_column"),
-                                       ["form_uid", "original_column"], "left_anti"))
-    flat = new.select(
-        "form_uid", "original_column", "sql_column", "known",
-        F.col("first_seen.fetched_at").alias("f_at"), F.col("first_seen.page_file").alias("f_page"),
-        F.col("first_seen.ordinal").alias("f_ord"), F.col("first_seen.key_pos").alias("f_pos"),
-    )
-    return flat.groupBy("form_uid").applyInPandas(assign_names, MAP_SCHEMA)
+    first_seen = keys.groupBy("form_uid", "original_column").agg(F.min(F.struct(*ORDER, "key_pos")).alias("first_seen"))
+    return assign_names(first_seen, existing)
 
 
 # ---------------------------------------------------------------- preview and upsert
@@ -125,7 +102,7 @@ def _blank_is_null(c: Column) -> Column:
 
 def import_preview(submissions: DataFrame, cutoff: str) -> DataFrame:
     """Per form: batch rows new to the target, rows that would change, and new columns."""
-    recs = _phase_records(submissions, cutoff)
+    recs = flattened_documents(flattened_documents(_phase_records(submissions, cutoff), "target"), "batch")
     t_text = F.transform_values("target", lambda k, v: _blank_is_null(json_to_text(v)))
     b_text = F.transform_values("batch", lambda k, v: _blank_is_null(json_to_text(v)))
     changed = F.exists(

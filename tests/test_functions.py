@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from terrafold.functions.ids import NAMESPACE_OID, uuid5
 from terrafold.functions.jsontext import coords_text, float_text, json_text_map, json_to_text
 from terrafold.functions.names import media_file_name, snake_key
-from terrafold.functions.textnorm import column_name, identifier, slug
-from terrafold.operators.columnmap import stored_name, unique_name
+from terrafold.functions.textnorm import identifier, slug
+from terrafold.operators.columnmap import assign_names
 
 
 def test_float_text_matches_python_repr(spark):
@@ -34,17 +34,17 @@ def test_uuid5_matches_python(spark, name):
     assert row[1] == str(uuid.uuid5(uuid.NAMESPACE_OID, name))
 
 
-@pytest.mark.parametrize(
-    "raw,expected",
-    [("Vigilância Ambiental", "vigilancia_ambiental"), ("123project", "_123project"), ("!@#$%", "_"),
-     ("สำรวจใหม่", "สำรวจใหม่"), ("调查", "调查"), ("___name___", "___name___"), ("a.b/c-d e", "a_b_c_d_e")],
-)
-def test_identifier_examples(raw, expected):
-    assert identifier(raw) == expected
+def _applied(spark, function, pairs):
+    rows = spark.createDataFrame([(raw,) for raw in pairs], "name string").select("name", function(F.col("name"))).collect()
+    return {name: value for name, value in rows}
 
 
-def test_identifier_can_split_camel_case():
-    assert identifier("MyProjectName", make_snake=True) == "my_project_name"
+def test_identifiers(spark):
+    expected = {
+        "Água Limpa 2024": "agua_limpa_2024", "RiverCampNorth": "river_camp_north", "GPSPoint": "gps_point", "7 ilhas": "_7_ilhas",
+        "_draft_": "_draft_", " (draft) ": "draft", "ป่าไม้": "ป่าไม้", "森林/北": "森林_北", "?!": "_", "": "_", "x" * 70: "x" * 63, None: None,
+    }
+    assert _applied(spark, identifier, expected) == expected
 
 
 @pytest.mark.parametrize("raw,expected", [("XMLHttpRequest", "xml_http_request"), ("Hunting-Type", "hunting_type"),
@@ -54,33 +54,40 @@ def test_snake_keys(spark, raw, expected):
     assert spark.createDataFrame([(raw,)], "k string").select(snake_key(F.col("k"))).first()[0] == expected
 
 
-def test_stored_column_names():
-    assert stored_name("group1/subgroup/field") == "field__subgroup__group1"
-    assert stored_name("$categoryId") == "__categoryId"
-    assert stored_name("categoryId") == "categoryId"
-    assert stored_name("Observação geral") == "Observacaogeral"
+def _column_names(spark, keys, existing=None):
+    seen = spark.createDataFrame([("f", key, i) for i, key in enumerate(keys)], "form_uid string, original_column string, first_seen long")
+    return {r.original_column: (r.sql_column, r.position) for r in assign_names(seen, existing).collect()}
 
 
-def test_column_name_clashes_take_first_free_suffix():
-    used: set[str] = set()
-    out = []
-    for key in ["column.1", "column12", "column13", "col_002"]:
-        name = unique_name(stored_name(key, maxlen=7), used, maxlen=7)
-        used.add(name.lower())
-        out.append(name)
-    assert out == ["column1", "col_001", "col_002", "col_003"]
+def test_column_names_are_unique_ignoring_case(spark):
+    long = "k" * 70
+    keys = ["site/plot/tree", "$photo", "Área total", "areatotal", "AREA.TOTAL", "Area total_001", long, long + "2", "ไม้"]
+    names = ["tree__plot__site", "__photo", "Areatotal", "areatotal_001", "AREATOTAL_002", "Areatotal_001_001", "k" * 63, "k" * 59 + "_001", "ไม้"]
+    assert _column_names(spark, keys) == {key: (name, i) for i, (key, name) in enumerate(zip(keys, names), start=1)}
 
 
-def test_case_only_difference_is_a_clash():
-    used = {"name"}
-    assert unique_name("Name", used) == "Name_001"
+def test_known_column_names_never_change(spark):
+    known = spark.createDataFrame([("f", "b c", "bc", 1), ("f", "b.c", "bc_001", 2)], "form_uid string, original_column string, sql_column string, position long")
+    got = _column_names(spark, ["BC", "b.c", "a"], known)
+    assert got == {"b c": ("bc", 1), "b.c": ("bc_001", 2), "BC": ("BC_002", 3), "a": ("a", 4)}
 
 
-def test_slug():
-    assert slug("Beçovi Ãpe") == "becovi-ape"
-    assert slug("  --Hello   World--  ") == "hello-world"
-    assert slug("☂☂") == "unnamed"
-    assert column_name("a b-c.d") == "abcd"
+def test_slugs(spark):
+    expected = {"Rio Açaí (norte)": "rio-acai-norte", " - two --  words_ ": "two-words", "森": "unnamed", None: None}
+    assert _applied(spark, slug, expected) == expected
+
+
+def test_repeat_groups_flatten_at_any_depth(spark):
+    # made-up answers with groups within groups
+    from terrafold.operators.records import flatten_repeats, to_entries
+
+    value, path = "5", "g"
+    for _ in range(7):
+        value, path = '[{"p/q":%s}]' % value, path + "/1/q"
+    df = spark.createDataFrame([({"g": value, "u": '["a/b"]', "o": '{"x/y":1.5,"x/z":null}'},), ({"n": "null"},), (None,)], "doc map<string,string>")
+    rows = flatten_repeats(df.select(to_entries(F.col("doc")).alias("e")), "e").collect()
+    assert {(x.k, x.v, x.depth) for x in rows[0].e} == {(path, "5", 7), ("u", '["a/b"]', 0), ("o/1/y", "1.5", 1), ("o/1/z", "null", 1)}
+    assert [(x.k, x.v, x.depth) for x in rows[1].e] == [("n", "null", 0)] and rows[2].e is None
 
 
 def test_media_file_names(spark):
