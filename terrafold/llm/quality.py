@@ -70,11 +70,6 @@ def site_rates(evidence: DataFrame) -> DataFrame:
     return joined.select("source", "lang", shrunk(F.col("site_rate"), between_sections).alias("section_rate"), F.lit(overall).alias("overall_rate"))
 
 
-def _log_odds(p: Column) -> Column:
-    p = F.least(F.greatest(p, F.lit(1e-6)), F.lit(1 - 1e-6))
-    return F.log(p / (1 - p))
-
-
 def read_texts(docs: DataFrame, labels: DataFrame, training_rows: int = TRAINING_ROWS) -> DataFrame:
     """Add ``text_quality``, the chance that a document is good by its text alone; 0 for a null or empty text.
 
