@@ -31,15 +31,18 @@ def distinct_words(text: str) -> bytes:
 def language_samples(labelled: DataFrame, documents: int = DICTIONARY_DOCUMENTS, size: int = DICTIONARY_BYTES) -> dict[str, bytes]:
     """Dictionary text by language, from at most ``documents`` texts each, those with the lowest hash.
 
-    A first pass counts texts by language, so that only about four times the
-    texts needed are ranked. Each text gives an equal share of the dictionary.
+    A first pass counts the different texts of each language, so that only about
+    four times the texts needed are ranked; copies count once. Each text gives
+    an equal share of the dictionary.
     """
     usable = labelled.where("lang is not null and text is not null")
-    counts = usable.groupBy("lang").count()
-    draw = F.shiftrightunsigned(F.xxhash64("text"), 12) / float(1 << 52)
-    near = usable.join(counts, "lang").withColumn("draw", draw).where(F.col("draw") * F.col("count") <= 4 * documents)
+    counts = usable.groupBy("lang").agg(F.approx_count_distinct("text").alias("texts")).collect()
+    if not counts:
+        return {}
+    reach = F.create_map(*[F.lit(x) for row in counts for x in (row["lang"], 4.0 * documents / row["texts"])])
     share = size // documents
-    near = near.select("lang", "draw", F.substring("text", 1, 8 * share).alias("piece"))
+    draw = F.shiftrightunsigned(F.xxhash64("text"), 12) / float(1 << 52)
+    near = usable.where(draw <= F.element_at(reach, F.col("lang"))).groupBy("lang", draw.alias("draw")).agg(F.min(F.substring("text", 1, 8 * share)).alias("piece"))
     ranked = near.withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("draw", "piece"))).where(F.col("place") <= documents)
     samples: dict[str, list[bytes]] = {}
     for row in ranked.orderBy("lang", "place").collect():
