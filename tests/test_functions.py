@@ -145,3 +145,23 @@ def test_missing_previews(spark):
         "path string, store string")
     got = [(r.path, r.preview_path) for r in missing_previews(listing).collect()]
     assert got == [("1/raster/2024/09/a_2.tif", "1/raster/2024/09/a_2.jpg")]
+
+
+def test_formats_follow_the_whole_document(spark):
+    # made-up uploads whose telling part comes late
+    from terrafold.sources.uploads import classify_files
+
+    files = {"u/a.json": '{"name":"%s","features":[],"type":"FeatureCollection"}' % ("x" * 9000), "u/b.json": '[{"type":"FeatureCollection"}]',
+             "u/c.xml": "<!-- %s --><ns2:patrol id='1'/>" % ("x" * 9000), "u/d.xml": "<patrols/>"}
+    df = spark.createDataFrame([(path, bytearray(text.encode())) for path, text in files.items()], "path string, content binary")
+    assert {r.path: r.format for r in classify_files(df).collect()} == {"u/a.json": "geojson", "u/b.json": "json", "u/c.xml": "smart", "u/d.xml": "xml"}
+
+
+def test_only_waypoints_load_from_navigation_files(spark):
+    # made-up points of one exported file
+    from terrafold.plans.connectors import locus_points
+
+    rows = [("a.gpx", "Point", "[1.0, 2.0]", {"name": "camp", "layer": "waypoints"}), ("a.gpx", "Point", "[1.0, 2.1]", {"name": "t", "layer": "track_points"}),
+            ("b.csv", "Point", "[1.0, 2.2]", {"name": "well"})]
+    df = spark.createDataFrame(rows, "source_file string, g__type string, g__coordinates string, fields map<string,string>")
+    assert {r.fields["name"] for r in locus_points(df).collect()} == {"camp", "well"}
