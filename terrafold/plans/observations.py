@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from terrafold.functions.jsontext import coords_text, json_text_map, json_to_text, parse_object, with_json_text_map
-from terrafold.functions.names import capped_snake, media_file_name, snake_key
+from terrafold.functions.names import media_file_name, snake_key, unique_snake_entries
 from terrafold.sources.tables import read_table
 
 DATA_SOURCE = "CoMapeo"
@@ -59,16 +59,7 @@ def with_observation_properties(obs: DataFrame, out: str = "fields") -> DataFram
     """
     s0 = with_json_text_map(obs, "tags", "_tags")
     s1 = s0.withColumn("_snaked", F.transform(F.map_entries("_tags"), lambda e: _entry(snake_key(e["key"]), property_text(e["value"]))))
-    s2 = s1.withColumn(
-        "_ranked",
-        F.transform(
-            "_snaked",
-            lambda e, i: _entry(
-                capped_snake(e["k"], F.size(F.filter(F.slice("_snaked", 1, i + 1), lambda x: x["k"] == e["k"]))),
-                e["v"],
-            ),
-        ),
-    )
+    s2 = s1.withColumn("_ranked", unique_snake_entries(F.col("_snaked")))
     s3 = with_json_text_map(s2, "metadata", "_meta")
     s3 = s3.withColumn("_pos", json_text_map(F.element_at("_meta", F.lit("position"))))
     s3 = s3.withColumn("_coords", json_text_map(F.element_at("_pos", F.lit("coords"))))
