@@ -8,6 +8,7 @@ of the source's target are reached.
 
 from __future__ import annotations
 
+import functools
 import os
 from collections.abc import Iterator, Sequence
 
@@ -24,7 +25,7 @@ VOLUME = 1.5
 MOST_COPIES = 2
 #: Rank intervals per source in which words are summed before exact ranks are looked at.
 BINS = 65_536
-#: Documents from the cut onwards among which those are sought that still fit the target.
+#: Documents of a source that are tried one by one in a pass, at least, to fill what is left of its target.
 EDGE_ROWS = 256
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -68,42 +69,63 @@ def _draws(docs: DataFrame, targets: DataFrame) -> DataFrame:
 
 
 def _fitting(frames: Iterator[pd.DataFrame] | pd.DataFrame) -> pd.DataFrame:
-    """Go through one source's documents at the cut, by rank, and take each that still fits."""
+    """Go through documents of one source by rank, and take each that still fits."""
     rows = frames.sort_values(["rank", "doc_id", "size"], na_position="last", kind="stable")
     left, taken = rows["gap"].iloc[0], []
     for words in rows["words"]:
         taken.append(words <= left)
         left -= words if taken[-1] else 0
-    return rows.loc[taken, ["source", "doc_id", "size"]]
+    return rows.loc[taken, ["source", "doc_id", "size", "words"]]
+
+
+def _filled(rest: DataFrame, cuts: DataFrame) -> DataFrame:
+    """``source, doc_id, size, words`` of the documents beyond the cuts that fill what is left of the targets.
+
+    ``rest`` has ``source, doc_id, size, rank, bin, words``, ``cuts`` has
+    ``source, first_bin, gap``. Each pass sets aside what is larger than the gap,
+    and tries as many of the next documents as would fill it. Passes end when no
+    document of any source fits.
+    """
+    by_rank = Window.partitionBy("source").orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)
+    before = lambda column: F.coalesce(F.sum(column).over(by_rank), F.lit(0))
+    beside = lambda left, right: left.join(right.withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
+    taken = []
+    while True:
+        fitting = beside(rest, cuts).where("bin >= first_bin and words <= gap")
+        bins = fitting.groupBy("source", "bin", "gap").agg(F.sum("words").alias("words"), F.count("*").alias("rows"))
+        bins = bins.select("source", "bin", "gap", before("words").alias("words_before"), before("rows").alias("rows_before"))
+        tried = bins.where(f"words_before < gap or rows_before < {EDGE_ROWS}").groupBy("source", "gap").agg((F.max("bin") + 1).alias("end_bin"))
+        tried = saved(tried, "mix-tried")
+        if taken and not tried.take(1):
+            return functools.reduce(DataFrame.unionByName, taken)
+        edge = beside(fitting, tried.select("source", "end_bin")).where("bin < end_bin").select("source", "doc_id", "size", "rank", "words", "gap")
+        taken.append(saved(edge.groupBy("source").applyInPandas(_fitting, "source string, doc_id long, size long, words long"), "mix-edge"))
+        filled = taken[-1].groupBy(F.col("source").alias("_source")).agg(F.sum("words").alias("filled"))
+        cuts = tried.join(filled, F.col("source").eqNullSafe(F.col("_source")))
+        cuts = saved(cuts.select("source", F.col("end_bin").alias("first_bin"), (F.col("gap") - F.col("filled")).alias("gap")), "mix-cuts")
 
 
 def plan_mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS, volume: float = VOLUME, most: float = MOST_COPIES) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Decide the mix: targets per source, the rank up to which documents are taken, and those taken beyond it.
 
     ``docs`` needs ``doc_id, source, size``. The first two results have a row
-    per source, the last at most ``EDGE_ROWS`` and one rank interval per source.
+    per source, the last one per document that fills what the cut leaves.
     """
     targets = saved(source_targets(docs, weights, volume, most), "mix-targets")
     ranked = _draws(docs, targets).where("rank is not null").withColumn("bin", F.floor(F.col("rank") * BINS))
     by_rank = Window.partitionBy("source").orderBy("bin").rowsBetween(Window.unboundedPreceding, 0)
-    bins = ranked.groupBy("source", "bin").agg(F.sum("size").alias("words"), F.count("*").alias("rows"), F.first("source_size").alias("source_size"), F.first("target").alias("target"), F.first("certain").alias("certain"))
-    bins = bins.withColumns({"words_to": F.sum("words").over(by_rank), "rows_to": F.sum("rows").over(by_rank), "wanted": F.col("target") - F.col("certain") * F.col("source_size")})
+    bins = ranked.groupBy("source", "bin").agg(F.sum("size").alias("words"), F.first("source_size").alias("source_size"), F.first("target").alias("target"), F.first("certain").alias("certain"))
+    bins = bins.withColumns({"words_to": F.sum("words").over(by_rank), "wanted": F.col("target") - F.col("certain") * F.col("source_size")})
     full = F.col("words_to") <= F.col("wanted")
     cuts = bins.groupBy("source").agg(
         (F.coalesce(F.max(F.when(full, F.col("bin"))), F.lit(-1)) + 1).alias("first_bin"),
-        F.coalesce(F.max(F.when(full, F.col("rows_to"))), F.lit(0)).alias("rows_taken"),
         (F.first("wanted") - F.coalesce(F.max(F.when(full, F.col("words_to"))), F.lit(0))).alias("gap"),
     )
     cuts = saved(cuts, "mix-cuts")
     same = lambda a, b: F.col(a).eqNullSafe(F.col(b))
-    near = bins.select("source", "bin", (F.col("rows_to") - F.col("rows")).alias("rows_before"))
-    near = near.join(cuts.withColumnRenamed("source", "_source"), same("source", "_source")).where(f"bin >= first_bin and rows_before <= rows_taken + {EDGE_ROWS}")
-    last = near.groupBy("source").agg(F.max("bin").alias("last_bin"), F.first("first_bin").alias("first_bin"), F.first("gap").alias("gap"))
-    edge = ranked.join(last.withColumnRenamed("source", "_source"), same("source", "_source")).where("bin between first_bin and last_bin")
-    edge = edge.groupBy("source", "doc_id", "size", "rank", "gap").agg(F.sum("size").alias("words"))
-    schema = "source string, doc_id long, size long"
-    fitting = edge.groupBy("source").applyInPandas(_fitting, schema)
-    return targets, cuts.select("source", "first_bin"), saved(fitting, "mix-edge")
+    rest = ranked.join(cuts.withColumnRenamed("source", "_source"), same("source", "_source")).where("bin >= first_bin and size between 1 and gap")
+    rest = saved(rest.groupBy("source", "doc_id", "size", "rank", "bin").agg(F.sum("size").alias("words")), "mix-rest")
+    return targets, cuts.select("source", "first_bin"), _filled(rest, cuts)
 
 
 def with_copies(docs: DataFrame, plan: tuple[DataFrame, DataFrame, DataFrame]) -> DataFrame:
@@ -123,8 +145,9 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, volume: flo
     """One row per document: ``doc_id, size, source_size, target, taken``.
 
     ``size`` counts words (0 for a null text), ``taken`` the words that the mix
-    takes from the document, copies counted. Documents are taken whole, so a
-    source misses its target by less than its smallest document near the cut.
+    takes from the document, copies counted. Documents are taken whole. One that
+    no longer fits its source's target is passed over, and those of later ranks
+    are tried, until none fits.
     Draws come from ids, so reruns agree; rows that repeat an id are taken or
     left together. Only ``doc_id``, ``text`` and ``source`` are read.
     """
