@@ -8,7 +8,6 @@ similarity: the sum of the smaller over the sum of the larger word counts.
 from __future__ import annotations
 
 import base64
-import functools
 import hashlib
 import os
 from collections.abc import Iterator
@@ -22,32 +21,28 @@ from pyspark.sql import functions as F
 from terrafold.llm.words import mixed, word_hashes
 
 SAMPLES = 64
-#: Different random draws that words are hashed to; two words of a text share one, and then count as one, once in so many.
-DRAWS = 1 << 16
+#: Words of texts, each counted once a text, whose comparisons are held in memory together.
+PART_WORDS = 1 << 18
 #: Documents per range of ids on average, and how many ranges there are at most.
 RANGE_ROWS = 512
 MOST_RANGES = 8192
 
 
-@functools.cache
-def _drawn_once(k: int) -> np.ndarray:
-    """What every draw gives for a word that occurs once."""
-    return _comparisons(np.arange(DRAWS, dtype=np.uint64), np.ones(DRAWS, np.float32), k)
+def _comparisons(words: np.ndarray, weights: np.ndarray, k: int) -> np.ndarray:
+    """For each word and weight k numbers; the smallest of a text is its sample.
 
-
-def _comparisons(draws: np.ndarray, weights: np.ndarray, k: int) -> np.ndarray:
-    """For each draw and weight k numbers; the smallest of a text is its sample.
-
-    For a weight S, with r and c from Gamma(2, 1) and b from (0, 1) by draw, a
-    word's level is t = floor(ln S / r + b), and ln c - r (t - b + 1) is
-    compared. That number depends on the draw and level alone, so it also tells
+    For a weight S, with r and c from Gamma(2, 1) and b from (0, 1) by the word's
+    hash, a word's level is t = floor(ln S / r + b), and ln c - r (t - b + 1) is
+    compared. That number depends on the word and level alone, so it also tells
     which word and level were picked.
     """
     uniform = []
-    for seed in mixed(np.arange(1, 5 * k + 1, dtype=np.uint64)).reshape(5, k):
-        uniform.append(((mixed(draws[:, None] + seed) >> np.uint64(40)).astype(np.float32) + np.float32(0.5)) * np.float32(2.0**-24))
+    for seed in mixed(np.arange(1, 3 * k + 1, dtype=np.uint64)).reshape(3, k):
+        bits = mixed(words[:, None] + seed)
+        for half in (bits >> np.uint64(41), (bits >> np.uint64(9)) & np.uint64((1 << 23) - 1)):
+            uniform.append((half.astype(np.float32) + np.float32(0.5)) * np.float32(2.0**-23))
     r, c, b = -np.log(uniform[0] * uniform[1]), -np.log(uniform[2] * uniform[3]), uniform[4]
-    t = np.floor(np.log(weights)[:, None] / r + b)
+    t = np.floor(np.log(weights.astype(np.float32))[:, None] / r + b)
     return np.log(c) - r * (t - b + 1)
 
 
@@ -57,21 +52,18 @@ def signatures(texts: pa.Array, k: int = SAMPLES) -> np.ndarray:
     words, bounds = word_hashes(texts)
     if not len(words):
         return out
-    shift = np.uint64(64 - max(1, len(texts).bit_length()))  # text and hash in one number, so that one sort counts words
-    text = np.repeat(np.arange(len(texts), dtype=np.uint64), np.diff(bounds))
-    terms, counts = np.unique((text << shift) | (words & ((np.uint64(1) << shift) - np.uint64(1))), return_counts=True)
-    draws = (terms & np.uint64(DRAWS - 1)).astype(np.int64)
-    often = counts > 1
-    pairs, at = np.unique(draws[often] + counts[often] * DRAWS, return_inverse=True)
-    once, repeated = _drawn_once(k), _comparisons((pairs % DRAWS).astype(np.uint64), (pairs // DRAWS).astype(np.float32), k)
-    ends = np.searchsorted(terms >> shift, np.arange(len(texts) + 1, dtype=np.uint64))
-    single, several = np.r_[0, np.cumsum(~often)][ends], np.r_[0, np.cumsum(often)][ends]
-    draws = draws[~often]
+    found = [np.unique(words[a:b], return_counts=True) for a, b in zip(bounds[:-1], bounds[1:])]
+    words, counts = (np.concatenate(x) for x in zip(*found))
+    ends = np.cumsum([0] + [len(x) for x, _ in found])
     least = np.full((len(texts), k), np.inf, np.float32)
-    for table, rows, cuts in ((once, draws, single), (repeated, at, several)):
-        for i, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])):
-            for x in range(a, b, 4096):
-                np.minimum(least[i], table[rows[x : min(b, x + 4096)]].min(axis=0), out=least[i])
+    for start in range(0, len(words), PART_WORDS):
+        part, often = words[start : start + PART_WORDS], counts[start : start + PART_WORDS]
+        _, first, at = np.unique(part + mixed(often.astype(np.uint64)), return_index=True, return_inverse=True)  # texts share words
+        table = np.concatenate([_comparisons(part[x], often[x], k) for x in np.split(first, range(1024, len(first), 1024))])
+        cuts = np.clip(ends - start, 0, len(part))
+        for i in np.flatnonzero(np.diff(cuts)):
+            for x in range(cuts[i], cuts[i + 1], 4096):
+                np.minimum(least[i], table[at[x : min(cuts[i + 1], x + 4096)]].min(axis=0), out=least[i])
     full = ends[1:] > ends[:-1]
     out[full] = np.maximum(mixed(least[full].view(np.uint32).astype(np.uint64)) >> np.uint64(48), np.uint64(1))
     return out
