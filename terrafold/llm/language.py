@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import os
+import random
+import re
+import zlib
 from collections.abc import Iterator
 
 import pandas as pd
@@ -28,12 +31,23 @@ def distinct_words(text: str) -> bytes:
     return " ".join(dict.fromkeys(text.lower().split())).encode()
 
 
+def spread_words(text: str, size: int) -> bytes:
+    """Different words from places all over a text, drawn by its hash, up to ``size`` bytes.
+
+    What many texts open with, such as a menu, gets no more than its share. Runs
+    of 16 characters count as words where a script has no spaces.
+    """
+    words = re.findall(r"\S{1,16}", text)
+    drawn = random.Random(zlib.crc32(text.encode())).sample(range(len(words)), min(len(words), size))
+    return distinct_words(" ".join(words[i] for i in drawn))[:size]
+
+
 def language_samples(labelled: DataFrame, documents: int = DICTIONARY_DOCUMENTS, size: int = DICTIONARY_BYTES) -> dict[str, bytes]:
     """Dictionary text by language, from at most ``documents`` texts each, those with the lowest hash.
 
     A first pass counts the different texts of each language, so that only about
     four times the texts needed are ranked; copies count once. Each text gives
-    an equal share of the dictionary.
+    an equal share of the dictionary, in words from all its parts.
     """
     usable = labelled.where("lang is not null and text is not null")
     counts = usable.groupBy("lang").agg(F.approx_count_distinct("text").alias("texts")).collect()
@@ -42,11 +56,13 @@ def language_samples(labelled: DataFrame, documents: int = DICTIONARY_DOCUMENTS,
     reach = F.create_map(*[F.lit(x) for row in counts for x in (row["lang"], 4.0 * documents / row["texts"])])
     share = size // documents
     draw = F.shiftrightunsigned(F.xxhash64("text"), 12) / float(1 << 52)
-    near = usable.where(draw <= F.element_at(reach, F.col("lang"))).groupBy("lang", draw.alias("draw")).agg(F.min(F.substring("text", 1, 8 * share)).alias("piece"))
+    spread = F.pandas_udf(lambda texts: texts.map(lambda text: spread_words(text, share)), "binary")
+    near = usable.where(draw <= F.element_at(reach, F.col("lang"))).select("lang", draw.alias("draw"), spread("text").alias("piece"))
+    near = near.groupBy("lang", "draw").agg(F.min("piece").alias("piece"))
     ranked = near.withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("draw", "piece"))).where(F.col("place") <= documents)
     samples: dict[str, list[bytes]] = {}
     for row in ranked.orderBy("lang", "place").collect():
-        samples.setdefault(row["lang"], []).append(distinct_words(row["piece"])[:share])
+        samples.setdefault(row["lang"], []).append(bytes(row["piece"]))
     return {lang: b"\n".join(pieces)[:size] for lang, pieces in samples.items()}
 
 
