@@ -9,7 +9,8 @@ from __future__ import annotations
 
 import math
 import os
-from collections.abc import Iterator
+import re
+from collections.abc import Collection, Iterator
 
 import numpy as np
 import pandas as pd
@@ -23,12 +24,18 @@ from terrafold.llm.tables import DOCUMENT_COLUMNS, saved
 SYMBOLS = list(b"#$%&*+/<=>@[\\]^_`{|}~")
 #: Labelled documents the classifier is fitted on at most; those with the lowest hash are taken.
 TRAINING_ROWS = 20_000
+#: Standard errors by which a word's share of poor documents must exceed that of all documents for the word to tell.
+TELLING = 6.0
 #: A document is rejected where the chance that it is good lies below this.
 LEAST_QUALITY = 0.5
 
 
-def text_features(text: str | None) -> list[float]:
-    """Shares of distinct, repeated and one-character words; of symbols, digits and capitals; word length and count."""
+def distinct_words(text: str | None) -> set[str]:
+    return set(re.findall(r"\w+", (text or "").lower()))
+
+
+def text_features(text: str | None, telling: Collection[str] = frozenset()) -> list[float]:
+    """Shares of distinct, repeated and one-character words; of symbols, digits and capitals; word length and count; telling words."""
     text = text or ""
     words = text.lower().split()
     n, counts = max(len(words), 1), np.bincount(np.frombuffer(text.encode(), np.uint8), minlength=256)
@@ -42,9 +49,34 @@ def text_features(text: str | None) -> list[float]:
         math.log1p(size / n),
         sum(map(str.__eq__, words, words[1:])) / n,
         math.log1p(n),
+        math.log1p(len(distinct_words(text) & telling)) if telling else 0.0,
     ]
 
 
+def telling_words(examples: DataFrame) -> list[frozenset[str]]:
+    """Words that stand in poor documents far more often than chance allows, by ``label``, ``half`` and ``text``.
+
+    The first two sets are for the documents of half 0 and half 1, each learnt
+    from the other half, so that no document is judged by words it gave itself;
+    the third is learnt from all and is for other documents.
+    """
+    split = F.pandas_udf(lambda texts: texts.map(lambda text: list(distinct_words(text))), "array<string>")
+    poor, late = 1 - F.col("label"), F.col("half")
+    sums = lambda n: [F.sum(n * (1 - late)).alias("n0"), F.sum(n * late).alias("n1"), F.sum(n * poor * (1 - late)).alias("p0"), F.sum(n * poor * late).alias("p1")]
+    total = examples.agg(*sums(F.lit(1.0))).first()
+    if not total["n0"] or not total["n1"]:
+        return [frozenset()] * 3
+    words = examples.select("label", "half", F.explode(split("text")).alias("word")).groupBy("word").agg(*sums(F.lit(1.0)))
+
+    def tells(halves: str) -> Column:
+        n, poor = (sum((F.col(kind + half) for half in halves), F.lit(0.0)) for kind in "np")
+        usual = sum(total["p" + half] for half in halves) / sum(total["n" + half] for half in halves)
+        return poor - n * usual > TELLING * F.sqrt(n * usual * (1 - usual))
+
+    found = words.select("word", tells("1").alias("early"), tells("0").alias("late"), tells("01").alias("all")).where("early or late or all").collect()
+    return [frozenset(row["word"] for row in found if row[kind]) for kind in ("early", "late", "all")]
+
+
 def site_rates(evidence: DataFrame) -> DataFrame:
     """Posterior share of good documents by site and section: ``source, lang, section_rate, overall_rate``.
 
@@ -74,13 +106,19 @@ def read_texts(docs: DataFrame, labels: DataFrame, training_rows: int = TRAINING
     """Add ``text_quality``, the chance that a document is good by its text alone; 0 for a null or empty text.
 
     A logistic model learns from at most ``training_rows`` labelled documents.
-    ``labels`` has ``doc_id`` and ``quality`` (1 or 0). Without labels of both
-    kinds nothing can be learnt, and every text counts as good.
+    ``labels`` has ``doc_id``, ``quality`` (1 or 0) and, if known, ``toxic`` (1 or
+    0); a toxic document isn't good. Without labels of both kinds nothing can be
+    learnt, and every text counts as good.
     """
-    features = F.pandas_udf(lambda texts: texts.map(text_features), "array<double>")
-    labels = labels.where("quality is not null").groupBy("doc_id").agg(F.max("quality").cast("double").alias("label"))
+    toxic = F.max(F.coalesce("toxic", F.lit(0))) if "toxic" in labels.columns else F.lit(0)
+    labels = labels.where("quality is not null or toxic = 1" if "toxic" in labels.columns else "quality is not null")
+    labels = labels.groupBy("doc_id").agg((F.coalesce(F.max("quality"), F.lit(0)) * (1 - toxic)).cast("double").alias("label"))
     labels = saved(labels.orderBy(F.xxhash64("doc_id")).limit(training_rows), "quality-labels")
-    training = saved(docs.select("doc_id", "text").join(labels, "doc_id").select("label", features("text").alias("features")), "quality-training")
+    half = F.pmod(F.xxhash64("text"), F.lit(2)).cast("int").alias("half")
+    examples = saved(docs.select("doc_id", "text").join(labels, "doc_id").select("label", half, "text"), "quality-examples")
+    *others, telling = telling_words(examples)
+    features = F.pandas_udf(lambda texts, halves: pd.Series([text_features(text, others[half]) for text, half in zip(texts, halves)]), "array<double>")
+    training = saved(examples.select("label", features("text", "half").alias("features")), "quality-training")
     weights, bias = None, 0.0
     if training.select("label").distinct().count() == 2:
         squared = F.concat("features", F.transform("features", lambda x: x * x))
@@ -93,7 +131,7 @@ def read_texts(docs: DataFrame, labels: DataFrame, training_rows: int = TRAINING
             if weights is None or not len(texts):
                 yield texts.map(lambda text: float(bool(text)))
                 continue
-            x = np.array([text_features(text) for text in texts])
+            x = np.array([text_features(text, telling) for text in texts])
             p = 1 / (1 + np.exp(-np.clip(np.hstack([x, x * x]) @ weights + bias, -30, 30)))
             yield pd.Series(np.where([bool(text) for text in texts], p, 0.0))
 
