@@ -76,6 +76,12 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(hashes), np.searchsorted(np.concatenate(firsts), bounds)
 
 
+def run_hashes(data: np.ndarray, inside: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """A 64-bit hash for each run of ``inside`` bytes, by their first bytes; A-Z count as a-z."""
+    powers, inverse = _powers(_BASE, len(data)), _powers(_INVERSE, len(data))
+    return mixed(np.add.reduceat(np.where(inside, _VALUES[data] * powers, np.uint64(0)), starts) * inverse[starts])
+
+
 def shingle_sets(texts: pa.Array, n: int) -> Iterator[np.ndarray]:
     """For each text the sorted hashes of its distinct runs of ``n`` words.
 
