@@ -1,217 +1,75 @@
-"""Structured Streaming jobs: alert upserts, survey record upserts and daily forest alert counts.
+"""Structured Streaming jobs: alerts, survey records and daily forest alert counts.
 
-Each job reads landed rows with the file stream source, processes each
-micro-batch with ``foreachBatch`` (or a native stateful aggregation) and keeps
-its progress in a checkpoint under the cluster's shared checkpoint folder.
-Batches may be split arbitrarily and replayed after a failure; every update is
-an idempotent merge, so the final tables equal the batch jobs over all rows.
+Rows are kept as they land, each micro-batch in a folder of its own that carries
+the batch's number. A batch that is run again after a stop writes the same folder
+anew, so nothing is lost or counted twice, and no stored row is ever rewritten.
+Which row of an alert or record counts is decided when the rows are read, by the
+same code as in the batch jobs.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.streaming import DataStreamWriter
 
 from terrafold.functions.jsontext import with_json_text_map
-from terrafold.operators.incremental import BucketedTable
-from terrafold.plans.alerts import GEOMETRY_COLLECTION, conform_alerts, latest_alert_summary
-
-ALERT_BUCKETS = 32
-RECORD_BUCKETS = 64
+from terrafold.operators.records import quarantined
+from terrafold.plans.alerts import conform_alerts, latest_alert_summary
+from terrafold.plans.submissions import current_records
+from terrafold.session import shared_dir
 
 
 def _stream(spark: SparkSession, base_dir: str, table: str, max_files: int | None = None) -> DataFrame:
-    path = os.path.join(base_dir, f"{table}.parquet")
-    schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema)
-    if os.path.isdir(path):
-        source = path
-    else:
-        reader = reader.option("pathGlobFilter", f"{table}.parquet")
-        source = base_dir
+    schema = spark.read.parquet(os.path.join(base_dir, f"{table}.parquet")).schema
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", "*.parquet")
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(source)
-
+    # the glob stands for the table's one file, or for the folder of its files
+    return reader.parquet(os.path.join(base_dir, f"{table}.parque[t]"))
 
-def _run(query_writer, checkpoint: str) -> None:
-    q = query_writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    q.awaitTermination()
-    if q.exception() is not None:
-        raise q.exception()
 
+def _run(query: DataStreamWriter, root: str) -> None:
+    """Process everything that has landed since the last run, then stop."""
+    query.option("checkpointLocation", os.path.join(root, "checkpoint")).trigger(availableNow=True).start().awaitTermination()
 
-# ---------------------------------------------------------------- change alerts
 
-class AlertIngest:
-    """Per batch: store raw rows, track which files hold a GeometryCollection, recompute touched alerts.
+def store_batches(stream: DataFrame, root: str, after: Callable[[DataFrame], None] | None = None, mode: str = "append") -> DataFrame:
+    """Store the rows of each new micro-batch and return all rows stored so far, with their ``batch_id``.
 
-    State lives in three tables under ``root``: raw alert rows (bucketed by
-    alert id), the rejection status of every file seen, and the loaded alerts
-    table (bucketed by alert id; alerts that lose all their rows are kept as
-    dead rows). Only the buckets of affected alerts are read and rewritten;
-    the whole raw table is read only when a batch brings a GeometryCollection
-    for a file, to find that file's earlier alerts. Latest statistics are
-    refreshed after each batch.
+    ``after`` gets all rows stored so far once a batch is complete.
     """
+    spark, rows = stream.sparkSession, os.path.join(root, "rows")
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(os.path.join(rows, f"batch_id={batch_id}"))
+        if after:
+            after(spark.read.parquet(rows))
 
-    def __init__(self, spark: SparkSession, root: str, raw_schema: StructType):
-        self.spark = spark
-        self.root = root
-        self.raw = BucketedTable(spark, os.path.join(root, "raw"), ["alert_id"], raw_schema, ALERT_BUCKETS)
-        self.files = BucketedTable(
-            spark, os.path.join(root, "files"), ["source_file"],
-            StructType([StructField("source_file", StringType()), StructField("has_gc", BooleanType())]),
-            ALERT_BUCKETS,
-        )
-        probe = conform_alerts(spark.createDataFrame([], raw_schema))
-        self.loaded_schema = StructType(list(probe.schema.fields) + [StructField("live", BooleanType())])
-        self.loaded = BucketedTable(spark, os.path.join(root, "alerts"), ["alert_id"], self.loaded_schema, ALERT_BUCKETS)
-        self.stats_path = os.path.join(root, "latest_stats")
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        batch = batch.dropDuplicates().persist()
-        stage = os.path.join(self.root, "_staging", f"{batch_id:010d}")
-        self.files.update(
-            batch.groupBy("source_file").agg(F.max(F.col("geometry_type") == GEOMETRY_COLLECTION).alias("has_gc")),
-            lambda old, new: old.unionByName(new).groupBy("source_file").agg(F.max("has_gc").alias("has_gc")),
-            os.path.join(stage, "files"),
-        )
-        keyed = batch.where(F.col("alert_id").isNotNull() & (F.col("alert_id") != ""))
-        self.raw.update(keyed, lambda old, new: old.unionByName(new).distinct(), os.path.join(stage, "raw"))
-
-        # alerts to recompute: those in this batch, plus earlier alerts of files this batch rejects
-        affected = keyed.select("alert_id").distinct()
-        gc_files = batch.where(F.col("geometry_type") == GEOMETRY_COLLECTION).select("source_file").distinct()
-        if not gc_files.isEmpty():
-            earlier = self.raw.read().join(gc_files, "source_file", "left_semi").select("alert_id")
-            affected = affected.unionByName(earlier).distinct()
-        affected = affected.persist()
-        buckets = [r[0] for r in self.raw.with_bucket(affected).select("bucket").distinct().collect()]
-        # raw rows of the affected alerts live in known buckets, so the read prunes partitions
-        rows = self.raw.read().where(F.col("bucket").isin(buckets)).drop("bucket").join(affected, "alert_id", "left_semi")
-        status = self.files.read().drop("bucket")
-        accepted = rows.join(status.where(~F.col("has_gc")), "source_file", "left_semi")
-        recomputed = conform_alerts(accepted).withColumn("live", F.lit(True))
-        dead = affected.join(recomputed.select("alert_id"), "alert_id", "left_anti")
-        dead_rows = dead.select(*[
-            (F.col(f.name) if f.name == "alert_id" else F.lit(None).cast(f.dataType)).alias(f.name)
-            for f in self.loaded_schema.fields if f.name != "live"
-        ]).withColumn("live", F.lit(False))
-        changed = recomputed.unionByName(dead_rows)
-
-        def combine(old: DataFrame, new: DataFrame) -> DataFrame:
-            return old.join(new.select("alert_id"), "alert_id", "left_anti").unionByName(new)
-
-        self.loaded.update(changed, combine, os.path.join(stage, "alerts"))
-        latest_alert_summary(self.current()).write.mode("overwrite").parquet(self.stats_path)
-        affected.unpersist()
-        batch.unpersist()
-
-    def current(self) -> DataFrame:
-        return self.loaded.read().where(F.col("live")).drop("bucket", "live")
+    _run(stream.writeStream.outputMode(mode).foreachBatch(store), root)
+    return spark.read.parquet(rows)
 
 
 def ingest_alert_stream(spark: SparkSession, base_dir: str, root: str, max_files: int | None = None) -> DataFrame:
-    """Run the alert stream to the end of available input; return the loaded alerts table."""
-    stream = _stream(spark, base_dir, "change_alerts", max_files)
-    job = AlertIngest(spark, root, stream.schema)
-    _run(stream.writeStream.foreachBatch(job.process), os.path.join(root, "_checkpoint"))
-    return job.current()
-
-
-# ---------------------------------------------------------------- survey records
-
-STATE_SCHEMA = StructType([
-    StructField("form_uid", StringType()),
-    StructField("sub_id", LongType()),
-    StructField("key", StringType()),
-    StructField("value", StringType()),
-    StructField("fetched_at", TimestampType()),
-    StructField("page_file", StringType()),
-    StructField("ordinal", LongType()),
-])
-
-
-QUARANTINE_SCHEMA = StructType([
-    StructField("sub_id", LongType()),
-    StructField("form_uid", StringType()),
-    StructField("fetched_at", TimestampType()),
-    StructField("submitted_at", TimestampType()),
-    StructField("page_file", StringType()),
-    StructField("ordinal", LongType()),
-    StructField("payload", StringType()),
-    StructField("reason", StringType()),
-])
-
-
-def _last_per_key(entries: DataFrame) -> DataFrame:
-    order = F.struct("fetched_at", "page_file", "ordinal", "value")
-    best = entries.groupBy("form_uid", "sub_id", "key").agg(F.max_by(F.struct("value", "fetched_at", "page_file", "ordinal"), order).alias("r"))
-    return best.select("form_uid", "sub_id", "key", "r.*")
-
-
-class RecordIngest:
-    """Per batch: quarantine unparsable payloads, then merge key-wise into per-record state.
-
-    State is long form, one row per (form, submission, key) holding the value
-    of the latest landing order seen; merging is a max-by-order, so it is
-    commutative and idempotent. New keys extend each form's column list.
-    """
+    """Take in new alert rows, refresh the latest statistics after each batch, and return the alerts table."""
+
+    def refresh(rows: DataFrame) -> None:
+        latest_alert_summary(conform_alerts(rows.drop("batch_id"))).write.mode("overwrite").parquet(os.path.join(root, "latest_stats"))
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root
-        self.state = BucketedTable(spark, os.path.join(root, "records"), ["form_uid", "sub_id"], STATE_SCHEMA, RECORD_BUCKETS)
-        self.quarantine = BucketedTable(
-            spark, os.path.join(root, "quarantine"), ["form_uid", "sub_id", "page_file", "ordinal"], QUARANTINE_SCHEMA, 8,
-        )
-        self.columns = BucketedTable(
-            spark, os.path.join(root, "columns"), ["form_uid"],
-            StructType([StructField("form_uid", StringType()), StructField("key", StringType())]), 16,
-        )
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        stage = os.path.join(self.root, "_staging", f"{batch_id:010d}")
-        docs = with_json_text_map(batch, "payload", "doc").persist()
-        bad = docs.where(F.col("doc").isNull()).drop("doc").withColumn("reason", F.lit("payload is not a JSON object"))
-        self.quarantine.update(bad, lambda old, new: old.unionByName(new).distinct(), os.path.join(stage, "quarantine"))
-        entries = docs.where(F.col("doc").isNotNull()).select(
-            "form_uid", "sub_id", "fetched_at", "page_file", "ordinal", F.explode("doc").alias("key", "value")
-        ).select(*[f.name for f in STATE_SCHEMA.fields])
-        self.state.update(entries, lambda old, new: _last_per_key(old.unionByName(new)), os.path.join(stage, "records"))
-        self.columns.update(
-            entries.select("form_uid", "key").distinct(),
-            lambda old, new: old.unionByName(new).distinct(),
-            os.path.join(stage, "columns"),
-        )
-        docs.unpersist()
-
-    def current(self) -> DataFrame:
-        s = self.state.read()
-        return s.groupBy("form_uid", "sub_id").agg(
-            F.map_from_entries(F.collect_list(F.struct("key", "value"))).alias("fields")
-        )
-
-
-def ingest_record_stream(spark: SparkSession, base_dir: str, root: str, max_files: int | None = None) -> DataFrame:
-    stream = _stream(spark, base_dir, "submissions", max_files)
-    job = RecordIngest(spark, root)
-    _run(stream.writeStream.foreachBatch(job.process), os.path.join(root, "_checkpoint"))
-    return job.current()
-
-
-# ---------------------------------------------------------------- daily forest alert counts
-
-COUNT_SCHEMA = StructType([
-    StructField("territory_id", LongType()),
-    StructField("alert_kind", StringType()),
-    StructField("day", StringType()),
-    StructField("total_alerts", LongType()),
-])
+    return conform_alerts(store_batches(_stream(spark, base_dir, "change_alerts", max_files), root, refresh).drop("batch_id"))
+
+
+def ingest_record_stream(spark: SparkSession, base_dir: str, root: str, max_files: int | None = None) -> tuple[DataFrame, DataFrame]:
+    """Take in new survey rows; return one record per form and submission, and the rows whose payload can't be read.
+
+    ``fields`` of a record holds every key its form has brought so far, as it came last.
+    """
+    rows = store_batches(_stream(spark, base_dir, "submissions", max_files), root).drop("batch_id")
+    refused = quarantined(with_json_text_map(rows, "payload", "doc")).distinct()
+    return current_records(rows).select("form_uid", "sub_id", F.col("doc").alias("fields")), refused
 
 
 def streaming_daily_counts(alerts: DataFrame) -> DataFrame:
@@ -229,44 +87,21 @@ def streaming_daily_counts(alerts: DataFrame) -> DataFrame:
 
 
 def count_forest_alert_stream(spark: SparkSession, base_dir: str, root: str, max_files: int | None = None) -> DataFrame:
-    table = BucketedTable(
-        spark, os.path.join(root, "daily_counts"), ["territory_id", "alert_kind"],
-        StructType([StructField("territory_id", LongType()), StructField("alert_kind", StringType()),
-                    StructField("day", StringType()), StructField("total_alerts", LongType())]), 16,
-    )
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select("territory_id", "alert_kind", F.col("day").cast("string").alias("day"), "total_alerts")
-
-        def combine(old: DataFrame, new: DataFrame) -> DataFrame:
-            # the state store emits running totals, so a newer total replaces the stored one
-            return old.join(new, ["territory_id", "alert_kind", "day"], "left_anti").unionByName(new)
-
-        table.update(rows, combine, os.path.join(root, "_staging", f"{batch_id:010d}"))
-
-    counts = streaming_daily_counts(_stream(spark, base_dir, "forest_alerts", max_files))
-    _run(counts.writeStream.outputMode("update").foreachBatch(upsert), os.path.join(root, "_checkpoint"))
-    return table.read().select(
-        "territory_id", "alert_kind", F.col("day").cast("date").alias("day"), "total_alerts"
-    )
+    """Take in new forest alerts and return the count of each day; totals only grow, so the largest is the latest."""
+    totals = store_batches(streaming_daily_counts(_stream(spark, base_dir, "forest_alerts", max_files)), root, mode="update")
+    return totals.groupBy("territory_id", "alert_kind", "day").agg(F.max("total_alerts").alias("total_alerts"))
 
 
 # ---------------------------------------------------------------- jobs over a folder of tables
 
 def alert_stream_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
-    from terrafold.session import shared_dir
-
     loaded = ingest_alert_stream(spark, base_dir, shared_dir(spark, "alert-stream"))
     return loaded.select("_id", "alert_id", "territory_id", "count", "confidence", "source_file_name")
 
 
 def submissions_incremental_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
-    from terrafold.session import shared_dir
-
-    return ingest_record_stream(spark, base_dir, shared_dir(spark, "record-stream"))
+    return ingest_record_stream(spark, base_dir, shared_dir(spark, "record-stream"))[0]
 
 
 def streaming_daily_forest_alert_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    from terrafold.session import shared_dir
-
     return count_forest_alert_stream(spark, base_dir, shared_dir(spark, "forest-count-stream"))

@@ -70,13 +70,35 @@ def test_record_stream_restart_and_replay(spark, scratch_dir, odd_dir):
     ingest.ingest_record_stream(spark, scratch_dir, root, max_files=1)
     restore()
     _replay(folder, files[1])
-    got = ingest.ingest_record_stream(spark, scratch_dir, root, max_files=1)
+    got, refused = ingest.ingest_record_stream(spark, scratch_dir, root, max_files=1)
     want = current_records(spark.read.parquet(os.path.join(odd_dir, "submissions.parquet"))).select(
         "form_uid", "sub_id", F.col("doc").alias("fields"))
     _same(got, want, ["form_uid", "sub_id", "fields"])
-    quarantine = spark.read.parquet(os.path.join(root, "quarantine"))
-    assert quarantine.select("payload").distinct().collect()[0][0] == '{"_id": 1, "na'
-    assert quarantine.count() == 1
+    assert [r.payload for r in refused.collect()] == ['{"_id": 1, "na']
+
+
+@pytest.mark.parametrize("written", [False, True])
+def test_a_batch_that_stopped_is_taken_in_once(spark, scratch_dir, odd_dir, written):
+    """A batch fails before or after its rows are stored; the next run ends with the result of the batch job."""
+    _split(spark, odd_dir, "change_alerts", scratch_dir, 3, ["alert_id", "source_file"])
+    root, calls = os.path.join(scratch_dir, "state"), []
+    stream = lambda: ingest._stream(spark, scratch_dir, "change_alerts", 1)
+
+    def stop(rows):
+        calls.append(1)
+        if len(calls) == 2:
+            raise RuntimeError("stopped")
+
+    source = stream()
+    if not written:
+        bad = F.when(F.spark_partition_id() >= 0, F.raise_error(F.lit("stopped")))
+        source = source.withColumn("territory_id", F.coalesce(bad.cast("long"), "territory_id"))
+    with pytest.raises(Exception, match="stopped"):
+        ingest.store_batches(source, root, stop)
+    rows = ingest.store_batches(stream(), root).drop("batch_id")
+    want = spark.read.parquet(os.path.join(odd_dir, "change_alerts.parquet"))
+    assert rows.count() == want.count()
+    _same(conform_alerts(rows), conform_alerts(want), ["_id", "alert_id", "territory_id", "count", "confidence"])
 
 
 def test_forest_count_stream_counts_late_repeats_once(spark, scratch_dir, odd_dir):
