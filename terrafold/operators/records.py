@@ -35,7 +35,7 @@ def quarantined(rows: DataFrame, doc: str = "doc") -> DataFrame:
     return rows.where(F.col(doc).isNull()).drop(doc).withColumn("reason", F.lit("payload is not a JSON object"))
 
 
-def _dict_update(acc: Column, new: Column) -> Column:
+def dict_update(acc: Column, new: Column) -> Column:
     """Python ``dict.update`` on maps: existing keys keep their place, new keys are appended."""
     kept = F.transform_values(acc, lambda k, v: F.when(F.map_contains_key(new, k), F.element_at(new, k)).otherwise(v))
     added = F.map_filter(new, lambda k, v: ~F.map_contains_key(acc, k))
@@ -51,7 +51,7 @@ def fold_in_order(items: Column, doc_field: str = "doc") -> Column:
     return F.aggregate(
         ordered,
         F.create_map().cast(EMPTY_DOC),
-        lambda acc, x: _dict_update(acc, x[doc_field]),
+        lambda acc, x: dict_update(acc, x[doc_field]),
     )
 
 

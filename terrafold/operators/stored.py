@@ -12,6 +12,7 @@ and a shared warehouse folder.
 from __future__ import annotations
 
 import hashlib
+import logging
 import os
 import uuid
 from collections.abc import Sequence
@@ -24,6 +25,9 @@ from pyspark.sql.types import MapType
 from terrafold.session import shared_dir
 
 
+log = logging.getLogger(__name__)
+
+
 class Effect(NamedTuple):
     """What a load did to a table's rows."""
 
@@ -126,6 +130,19 @@ def upsert_table(batch: DataFrame, name: str, keys: Sequence[str] = ("_id",), or
     return effect
 
 
+def load_table(rows: DataFrame, base_dir: str, name: str, keys: Sequence[str] = ("_id",), order: Sequence[str] = ()) -> DataFrame:
+    """Upsert rows made from landed tables into their warehouse; return the rows, which are computed once."""
+    rows = written(rows, name)
+    effect = upsert_table(rows, f"{warehouse_of(rows.sparkSession, base_dir)}.{name}", keys, order)
+    log.info("%s: %d rows inserted, %d updated, %d unchanged", name, *effect)
+    return rows
+
+
+def queue_new(rows: DataFrame, base_dir: str, name: str, keys: Sequence[str]) -> DataFrame:
+    """Append rows to an outbox of the landing folder's warehouse, each key once; return the new ones."""
+    return append_new(rows, f"{warehouse_of(rows.sparkSession, base_dir)}.{name}", keys)
+
+
 def append_new(rows: DataFrame, name: str, keys: Sequence[str]) -> DataFrame:
     """Append the rows whose keys the table doesn't have yet, and return them. Null keys are equal."""
     spark = rows.sparkSession

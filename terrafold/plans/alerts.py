@@ -14,7 +14,12 @@ from pyspark.sql import functions as F
 
 from terrafold.functions.dates import cutoff_pair, label_to_triple, period_at_least
 from terrafold.functions.ids import content_key, uuid5
+from terrafold.operators.export import write_feature_collections
+from terrafold.operators.nearby import near_pairs
 from terrafold.operators.pairs import pair_with_all
+from terrafold.operators.stored import load_table, queue_new, stored, warehouse_of, written
+from terrafold.plans.observations import current_versions
+from terrafold.session import shared_dir
 from terrafold.sources.tables import read_table
 
 GEOMETRY_COLLECTION = "GeometryCollection"
@@ -34,6 +39,10 @@ HISTORY_COLUMNS = [
     "total_alerts", "description_alerts", "confidence", "data_source",
 ]
 
+#: What makes an outbound record or message one that was queued before.
+PAYLOAD_KEY = ["project_id", "source_id"]
+MESSAGE_KEY = ["territory_id", "recipient", "date", "total_alerts"]
+
 STATS_COLUMNS = ["territory_id", "total_alerts", "description_alerts", "date"]
 
 
@@ -92,13 +101,17 @@ def loadable_alert_rows(alerts: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- typed load
 
 def conform_alerts(alerts: DataFrame) -> DataFrame:
-    """The alerts table: one typed row per alert id, keyed by UUIDv5(DNS, alert_id).
+    """The alerts table of all rows that may be loaded."""
+    return typed_alerts(loadable_alert_rows(alerts))
+
+
+def typed_alerts(rows: DataFrame) -> DataFrame:
+    """One typed row per alert id, keyed by UUIDv5(DNS, alert_id).
 
     When an alert repeats, the row with the greatest (source_file, count,
     confidence) wins, NULL confidence lowest. ``max_by`` aggregates partially on
     the map side, so repeats collapse before the shuffle.
     """
-    rows = loadable_alert_rows(alerts)
     payload = F.struct(*[F.col(c) for c in rows.columns])
     # remaining columns break exact ties so the pick does not depend on partitioning
     rest = [c for c in rows.columns if c not in ("source_file", "count", "confidence", "alert_id")]
@@ -117,6 +130,32 @@ def conform_alerts(alerts: DataFrame) -> DataFrame:
     )
 
 
+def file_digests(alerts: DataFrame) -> DataFrame:
+    """``source_file, digest`` of what each landed file holds, whatever the order of its rows."""
+    hashed = F.xxhash64(*alerts.columns).cast("decimal(20,0)")
+    return alerts.groupBy("source_file").agg(F.concat_ws(":", F.count("*"), F.sum(hashed)).alias("digest"))
+
+
+def load_changed_alerts(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Upsert the alerts of landed files that are new or have changed since the last load.
+
+    Returns those alerts and the digests of their files. The load counts as done
+    once :func:`finish_alert_load` has stored the digests.
+    """
+    landed = read_table(spark, base_dir, "change_alerts")
+    digests, known = file_digests(landed), stored(spark, f"{warehouse_of(spark, base_dir)}.alert_files")
+    if known is not None:
+        digests = digests.join(known, ["source_file", "digest"], "left_anti")
+    digests = written(digests, "alert-files")
+    rows = loadable_alert_rows(landed)
+    touched = rows.join(digests, "source_file", "left_semi").select("alert_id").distinct()
+    return load_table(typed_alerts(rows.join(touched, "alert_id", "left_semi")), base_dir, "alerts"), digests
+
+
+def finish_alert_load(digests: DataFrame, base_dir: str) -> None:
+    load_table(digests, base_dir, "alert_files", ["source_file"])
+
+
 def conform_history(history: DataFrame, as_of: str, lookback_months: int | None) -> DataFrame:
     """The history table: rows in the lookback window, NaN confidence as NULL, keyed by content.
 
@@ -243,6 +282,31 @@ def territory_monthly(loaded: DataFrame, history: DataFrame) -> DataFrame:
     )
 
 
+# ---------------------------------------------------------------- checks on the ground
+
+def alert_places(loaded: DataFrame) -> DataFrame:
+    """Add ``lat, lon``: the middle of the box around all positions of an alert's geometry."""
+    numbers = lambda place: F.transform(F.regexp_extract_all("g__coordinates", F.lit(r"\[\s*([-+.0-9eE]+)\s*,\s*([-+.0-9eE]+)"), F.lit(place)), lambda n: n.try_cast("double"))
+    middle = lambda values: (F.array_min(values) + F.array_max(values)) / 2
+    return loaded.withColumns({"lon": middle(numbers(1)), "lat": middle(numbers(2))})
+
+
+def field_verification(loaded: DataFrame, observations: DataFrame, km: float = 10.0, days: int = 90) -> DataFrame:
+    """Per alert, how many field observations were made near it in the weeks after it, the nearest and the first.
+
+    ``observations`` has ``lat, lon, created_at``, one row each.
+    """
+    ended = F.when(F.col("date_end_t1").rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(F.col("date_end_t1"), "yyyy-MM-dd"))
+    places = alert_places(loaded).select("alert_id", "lat", "lon", ended.alias("day"))
+    seen = observations.select("lat", "lon", "created_at", F.col("created_at").try_cast("timestamp").cast("date").alias("day"))
+    checks = near_pairs(places, seen, km, days).groupBy("alert_id").agg(
+        F.count("*").alias("observations"), F.min("km").alias("nearest_km"), F.min("created_at").alias("first_checked_at")
+    )
+    return loaded.select("alert_id", "territory_id").join(checks, "alert_id", "left").select(
+        "alert_id", "territory_id", F.coalesce("observations", F.lit(0)).alias("observations"), "nearest_km", "first_checked_at"
+    )
+
+
 # ---------------------------------------------------------------- delivery
 
 def _alert_ids(loaded: DataFrame) -> DataFrame:
@@ -422,13 +486,14 @@ def _loaded(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def change_alerts_load(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The typed, keyed alerts table built from landed alert features."""
+    """The typed, keyed alerts of all landed features; those of changed files go into the stored alerts table."""
+    finish_alert_load(load_changed_alerts(spark, base_dir)[1], base_dir)
     return _loaded(spark, base_dir)
 
 
 def alert_history_load(spark: SparkSession, base_dir: str) -> DataFrame:
     """History rows of the last six months before 2024-12-31, keyed by content."""
-    return conform_history(read_table(spark, base_dir, "alert_history"), AS_OF, 6)
+    return load_table(conform_history(read_table(spark, base_dir, "alert_history"), AS_OF, 6), base_dir, "alert_history")
 
 
 def latest_history_stats(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -447,7 +512,10 @@ def choose_latest_stats(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def alert_file_validation(spark: SparkSession, base_dir: str) -> DataFrame:
-    return validate_alert_files(read_table(spark, base_dir, "change_alerts"))
+    """Every landed file with its status; refused ones are also listed with the reason in ``rejected_alert_files``."""
+    alerts = read_table(spark, base_dir, "change_alerts")
+    load_table(rejected_alert_files(alerts), base_dir, "rejected_alert_files", ["source_file"])
+    return validate_alert_files(alerts)
 
 
 def territory_monthly_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -459,7 +527,10 @@ def unposted_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def alert_payloads(spark: SparkSession, base_dir: str) -> DataFrame:
-    return alert_payload_rows(_loaded(spark, base_dir), read_table(spark, base_dir, "posted_alerts"))
+    """Records to post; those not queued before also go to the outbox ``alert_outbox``."""
+    payloads = written(alert_payload_rows(_loaded(spark, base_dir), read_table(spark, base_dir, "posted_alerts")), "alert-payloads")
+    queue_new(payloads.join(payload_rejects(payloads).select("source_id"), "source_id", "left_anti"), base_dir, "alert_outbox", PAYLOAD_KEY)
+    return payloads
 
 
 def alert_delivery_status(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -470,7 +541,14 @@ def alert_notification_outbox(spark: SparkSession, base_dir: str) -> DataFrame:
     loaded = _loaded(spark, base_dir)
     chosen = choose_latest(latest_history_summary(read_table(spark, base_dir, "alert_history")),
                            latest_alert_summary(loaded))
-    return notification_rows(loaded, chosen, read_table(spark, base_dir, "territories"))
+    messages = written(notification_rows(loaded, chosen, read_table(spark, base_dir, "territories")), "messages")
+    queue_new(messages, base_dir, "notification_outbox", MESSAGE_KEY)
+    return messages
+
+
+def alert_field_verification(spark: SparkSession, base_dir: str) -> DataFrame:
+    observations = current_versions(read_table(spark, base_dir, "observations"), "observation")
+    return field_verification(_loaded(spark, base_dir), observations.where("not coalesce(deleted, false)"))
 
 
 def alert_file_sync_selection(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -483,10 +561,6 @@ def changed_alert_files(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def alerts_geojson_export(spark: SparkSession, base_dir: str) -> DataFrame:
     """Feature per loaded alert; also written as FeatureCollection files per territory under the shared folder."""
-    from terrafold.operators.export import write_feature_collections
-    from terrafold.session import shared_dir
-
-    features = alert_features(_loaded(spark, base_dir))
-    out = shared_dir(spark, "alerts-geojson")
-    write_feature_collections(features, out)
+    features = written(alert_features(_loaded(spark, base_dir)), "alert-features")
+    write_feature_collections(features, shared_dir(spark, "alerts-geojson"))
     return features

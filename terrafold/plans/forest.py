@@ -14,6 +14,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terrafold.functions.jsontext import coords_text, float_text
+from terrafold.operators.export import write_lines
+from terrafold.operators.nearby import near_groups
+from terrafold.operators.stored import load_table, written
+from terrafold.session import shared_dir
 from terrafold.sources.tables import read_table
 
 DATA_SOURCE = "Global Forest Watch"
@@ -114,6 +118,23 @@ def daily_counts(alerts: DataFrame, as_of: str, lookback_months: int) -> DataFra
     )
 
 
+def alert_events(alerts: DataFrame, km: float = 1.0, days: int = 30) -> DataFrame:
+    """Fires and clearings: alerts of a territory that spread over neighbouring places and days.
+
+    One row per event, placed where it began; an alert without neighbours is an event too.
+    """
+    kind = F.when(F.col("alert_kind") == "viirs_fire", "fires").otherwise("deforestation").alias("description_alerts")
+    day = F.when(F.col("alert_date").rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(F.col("alert_date"), "yyyy-MM-dd")).alias("day")
+    points = alerts.select("territory_id", kind, F.col("latitude").alias("lat"), F.col("longitude").alias("lon"), day).where("day is not null").distinct()
+    of = ["territory_id", "description_alerts"]
+    events = near_groups(points, of, km, days).groupBy(*of, "group").agg(
+        F.min(F.struct("day", "lat", "lon")).alias("first"), F.max("day").alias("last_date"), F.count("*").alias("alerts"),
+        F.min("lat").alias("min_lat"), F.max("lat").alias("max_lat"), F.min("lon").alias("min_lon"), F.max("lon").alias("max_lon"),
+    )
+    first = [F.col(f"first.{name}").alias(own) for name, own in (("day", "first_date"), ("lat", "latitude"), ("lon", "longitude"))]
+    return events.select(*of, *first, "last_date", "alerts", "min_lat", "max_lat", "min_lon", "max_lon")
+
+
 def inside_territory(alerts: DataFrame, territories: DataFrame, start_date: str) -> DataFrame:
     """Alerts inside their territory's bounding box on or after ``start_date``.
 
@@ -141,7 +162,7 @@ def geojson_lines(keyed: DataFrame) -> DataFrame:
         F.struct(F.lit("Point").alias("type"), F.array("_lon", "_lat").alias("coordinates")).alias("geometry"),
         F.struct(*[F.col(p) for p in props]).alias("properties"),
     )
-    return keyed.select("alert_id", F.to_json(feature, {"ignoreNullFields": "false"}).alias("line"))
+    return keyed.select("territory_id", "alert_id", F.to_json(feature, {"ignoreNullFields": "false"}).alias("line"))
 
 
 def to_web_mercator(lon: Column, lat: Column) -> tuple[Column, Column]:
@@ -169,11 +190,14 @@ AS_OF = "2024-12-31"
 
 
 def forest_alerts_load(spark: SparkSession, base_dir: str) -> DataFrame:
-    return keyed_alerts(read_table(spark, base_dir, "forest_alerts")).drop("_lon", "_lat")
+    """Keyed forest alerts, which also update the stored alerts and daily counts."""
+    daily_forest_alert_counts(spark, base_dir)
+    return load_table(keyed_alerts(read_table(spark, base_dir, "forest_alerts")).drop("_lon", "_lat"), base_dir, "forest_alerts", ["alert_id"])
 
 
 def daily_forest_alert_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    return daily_counts(read_table(spark, base_dir, "forest_alerts"), AS_OF, 3)
+    counts = daily_counts(read_table(spark, base_dir, "forest_alerts"), AS_OF, 3)
+    return load_table(counts, base_dir, "daily_forest_alert_counts", ["territory_id", "_id"])
 
 
 def forest_alert_area_filter(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -181,16 +205,15 @@ def forest_alert_area_filter(spark: SparkSession, base_dir: str) -> DataFrame:
                             read_table(spark, base_dir, "territories"), "2024-07-01")
 
 
+def forest_alert_events(spark: SparkSession, base_dir: str) -> DataFrame:
+    return alert_events(read_table(spark, base_dir, "forest_alerts"))
+
+
 def forest_alerts_geojson_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Line per forest alert; also written as line-delimited files per territory under the shared folder."""
-    from terrafold.operators.export import write_lines
-    from terrafold.session import shared_dir
-
-    keyed = keyed_alerts(read_table(spark, base_dir, "forest_alerts"))
-    lines = geojson_lines(keyed)
-    write_lines(lines.join(keyed.select("alert_id", "territory_id"), "alert_id"), shared_dir(spark, "forest-lines"),
-                "territory_id", "line")
-    return lines
+    lines = written(geojson_lines(keyed_alerts(read_table(spark, base_dir, "forest_alerts"))), "forest-lines")
+    write_lines(lines, shared_dir(spark, "forest-geojson"), "territory_id", "line")
+    return lines.select("alert_id", "line")
 
 
 def web_mercator_reprojection(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from terrafold.operators.stored import load_table
 from terrafold.sources.tables import WAREHOUSE_TABLES, read_table
 
 MIB = 1048576
@@ -150,13 +151,15 @@ def user_activity(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def daily_metrics_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
-    return metrics_snapshot(
+    """The day's figures, which also replace those stored for that day."""
+    snapshot = metrics_snapshot(
         spark, SNAPSHOT_DATE,
         warehouse_totals(table_counts(_all_tables(spark, base_dir))),
         lake_usage(read_table(spark, base_dir, "stored_files")),
         user_counts(read_table(spark, base_dir, "portal_users"), AS_OF),
         read_table(spark, base_dir, "presets"),
     )
+    return load_table(snapshot, base_dir, "daily_metrics")
 
 
 def warehouse_bulk_export(spark: SparkSession, base_dir: str) -> DataFrame:

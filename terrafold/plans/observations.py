@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 
 from terrafold.functions.jsontext import coords_text, json_text_map, json_to_text, parse_object, with_json_text_map
 from terrafold.functions.names import media_file_name, snake_key, unique_snake_entries
+from terrafold.operators.export import write_lines
+from terrafold.operators.stored import load_table, queue_new, written
+from terrafold.session import shared_dir
 from terrafold.sources.tables import read_table
 
 DATA_SOURCE = "CoMapeo"
@@ -263,20 +266,18 @@ def geojson_features(observations: DataFrame) -> DataFrame:
     return cur.select("project_id", "doc_id", F.to_json(feature, {"ignoreNullFields": "false"}).alias("feature"))
 
 
-def write_feature_lines(features: DataFrame, out_dir: str, group_col: str = "project_id",
-                        text_col: str = "feature") -> None:
-    """Line-delimited GeoJSON, one folder per group; any number of files per group."""
-    features.select(group_col, text_col).write.mode("overwrite").partitionBy(group_col).text(out_dir)
-
-
 # ---------------------------------------------------------------- jobs over a folder of tables
 
 def field_observations_load(spark: SparkSession, base_dir: str) -> DataFrame:
-    return observation_features(read_table(spark, base_dir, "observations"), read_table(spark, base_dir, "presets"))
+    """Current observations, which also update the stored ones; attachments not listed before are queued to be fetched."""
+    observations = read_table(spark, base_dir, "observations")
+    urls = current_versions(observations, "observation").select("project_id", "doc_id", F.explode("attachments").alias("url"))
+    queue_new(urls.where(F.col("url").isNotNull()), base_dir, "field_attachments_to_fetch", ["project_id", "url"])
+    return load_table(observation_features(observations, read_table(spark, base_dir, "presets")), base_dir, "field_observations", ["project_id", "doc_id"])
 
 
 def field_tracks_load(spark: SparkSession, base_dir: str) -> DataFrame:
-    return track_features(read_table(spark, base_dir, "observations"))
+    return load_table(track_features(read_table(spark, base_dir, "observations")), base_dir, "field_tracks", ["project_id", "doc_id"])
 
 
 def observation_presets(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -284,7 +285,12 @@ def observation_presets(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def missing_field_attachments(spark: SparkSession, base_dir: str) -> DataFrame:
-    return missing_attachments(read_table(spark, base_dir, "observations"), read_table(spark, base_dir, "stored_files"))
+    """Observations whose attachments the lake lacks; their features are also written as lines, one folder per project."""
+    observations = read_table(spark, base_dir, "observations")
+    missing = written(missing_attachments(observations, read_table(spark, base_dir, "stored_files")), "missing-attachments")
+    features = geojson_features(observations).join(missing, ["project_id", "doc_id"], "left_semi")
+    write_lines(features, shared_dir(spark, "missing-attachments-geojson"), "project_id", "feature")
+    return missing
 
 
 def project_load_stats(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -303,4 +309,7 @@ def observation_category_monthly(spark: SparkSession, base_dir: str) -> DataFram
 
 
 def observations_geojson_export(spark: SparkSession, base_dir: str) -> DataFrame:
-    return geojson_features(read_table(spark, base_dir, "observations"))
+    """A feature per current observation, also written as lines, one folder per project."""
+    features = written(geojson_features(read_table(spark, base_dir, "observations")), "observation-features")
+    write_lines(features, shared_dir(spark, "observations-geojson"), "project_id", "feature")
+    return features

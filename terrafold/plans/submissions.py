@@ -19,14 +19,19 @@ from terrafold.functions.jsontext import coords_text, json_to_text
 from terrafold.operators.columnmap import assign_names
 from terrafold.operators.records import (
     csv_cell,
+    dict_update,
     flatten_repeats,
     flattened_documents,
+    fold_in_order,
     latest_row,
     merge_latest,
+    quarantined,
     text_fields,
     to_entries,
     with_documents,
 )
+from terrafold.operators.stored import load_table, queue_new, replace_table, stored, warehouse_of, written
+from terrafold.session import shared_dir
 from terrafold.sources.tables import read_table
 
 ORDER = ["fetched_at", "page_file", "ordinal"]
@@ -83,8 +88,6 @@ def _phase_records(submissions: DataFrame, cutoff: str) -> DataFrame:
     docs = documents(submissions)
     batch = F.col("fetched_at") >= F.lit(cutoff).cast("timestamp")
     item = F.when(F.col("doc").isNotNull(), F.struct(F.struct(*ORDER).alias("o"), F.col("doc").alias("doc")))
-    from terrafold.operators.records import fold_in_order
-
     grouped = docs.groupBy(*KEYS).agg(
         F.collect_list(F.when(~batch, item)).alias("_t"),
         F.collect_list(F.when(batch, item)).alias("_b"),
@@ -135,30 +138,35 @@ def import_preview(submissions: DataFrame, cutoff: str) -> DataFrame:
     )
 
 
+def _sorted_json(text: Column) -> Column:
+    """JSON text with the keys of all objects in order; text that can't be parsed stays as it is."""
+    return F.coalesce(F.to_json(F.try_parse_json(text)), text)
+
+
 def upsert_effect(submissions: DataFrame, cutoff: str) -> tuple[DataFrame, DataFrame]:
     """Overlay batch records on target records; return (merged table, per-form counts).
 
     The merged table is ``(form_uid, sub_id, doc)``: a key the batch supplies
     wins, even when null; other keys keep the target's value. Values compare
-    as JSON texts, so ``11`` differs from ``"11"``.
+    as JSON: ``11`` differs from ``"11"``, but the order of an object's keys
+    doesn't matter.
     """
-    from terrafold.operators.records import _dict_update
-
     recs = _phase_records(submissions, cutoff)
     merged = F.when(F.col("target").isNull(), F.col("batch")).when(F.col("batch").isNull(), F.col("target")).otherwise(
-        _dict_update(F.col("target"), F.col("batch"))
+        dict_update(F.col("target"), F.col("batch"))
     )
     differs = F.exists(
         F.map_entries("batch"),
         lambda e: ~F.coalesce(F.map_contains_key("target", e["key"]), F.lit(False))
-        | ~e["value"].eqNullSafe(F.element_at("target", e["key"])),
+        | (~e["value"].eqNullSafe(F.element_at("target", e["key"]))
+           & ~_sorted_json(e["value"]).eqNullSafe(_sorted_json(F.element_at("target", e["key"])))),
     )
-    rows = recs.select(
+    rows = written(recs.select(
         *KEYS, merged.alias("doc"),
         (F.col("batch").isNotNull() & F.col("target").isNull()).alias("ins"),
         (F.col("batch").isNotNull() & F.col("target").isNotNull() & differs).alias("upd"),
         (F.col("batch").isNotNull() & F.col("target").isNotNull() & ~differs).alias("same"),
-    )
+    ), "merged-submissions")
     counts = rows.groupBy("form_uid").agg(
         F.count_if("ins").alias("inserted"),
         F.count_if("upd").alias("updated"),
@@ -478,6 +486,24 @@ def epicollect_media(submissions: DataFrame, forms: DataFrame) -> DataFrame:
 CUTOFF = "2024-07-01T00:00:00Z"
 
 
+def stored_column_map(submissions: DataFrame, base_dir: str) -> DataFrame:
+    """The column map of these submissions, built on the stored one, which takes in the new names."""
+    name = f"{warehouse_of(submissions.sparkSession, base_dir)}.submission_columns"
+    names = written(column_map(submissions, stored(submissions.sparkSession, name)), "submission-columns")
+    queue_new(names, base_dir, "submission_columns", ["form_uid", "original_column"])
+    return names
+
+
+def _load_records(records: DataFrame, submissions: DataFrame, forms: DataFrame, base_dir: str, source: str, id_key: str) -> DataFrame:
+    """Upsert a source's records; set aside rows that can't be loaded, with a reason."""
+    own = submissions.join(_form_stamps(forms, source).select("form_uid"), "form_uid", "left_semi")
+    docs = documents(own)
+    nameless = docs.where(F.col("doc").isNotNull() & json_to_text(F.element_at("doc", F.lit(id_key))).isNull())
+    refused = quarantined(docs).unionByName(nameless.drop("doc").withColumn("reason", F.lit(f"no {id_key}")))
+    queue_new(refused, base_dir, "refused_submissions", ["form_uid", "page_file", "ordinal", "payload"])
+    return load_table(records, base_dir, "survey_records", ["form_uid", "_id"])
+
+
 def _subs(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "submissions")
 
@@ -491,7 +517,8 @@ def submission_fields(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def submission_column_map(spark: SparkSession, base_dir: str) -> DataFrame:
-    return column_map(_subs(spark, base_dir))
+    """Stored names of all field keys; keys that are new get theirs for good."""
+    return stored_column_map(_subs(spark, base_dir), base_dir)
 
 
 def submission_import_preview(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -499,7 +526,10 @@ def submission_import_preview(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def submissions_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
-    return upsert_effect(_subs(spark, base_dir), CUTOFF)[1]
+    """What newly landed submissions change per form; the merged records become the stored ones."""
+    merged, counts = upsert_effect(_subs(spark, base_dir), CUTOFF)
+    replace_table(merged, f"{warehouse_of(spark, base_dir)}.submissions_merged")
+    return counts
 
 
 def schema_evolution(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -516,40 +546,48 @@ def dataset_profile(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def records_csv_export(spark: SparkSession, base_dir: str) -> DataFrame:
     """CSV line per current record; also written as CSV file sets per form under the shared folder."""
-    from terrafold.session import shared_dir
-
-    lines = csv_lines(current_records(_subs(spark, base_dir)))
+    lines = written(csv_lines(written(current_records(_subs(spark, base_dir)), "current-records")), "csv-lines")
     write_csv_per_form(lines, shared_dir(spark, "records-csv"))
     return lines
 
 
 def raw_payload_archive(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct raw page items; also written as JSON under one folder per dataset in the shared folder."""
-    from terrafold.session import shared_dir
-
-    rows = archive_rows(_subs(spark, base_dir))
+    rows = written(archive_rows(_subs(spark, base_dir)), "archive-rows")
     write_archive(rows, shared_dir(spark, "raw-archive"))
     return rows
 
 
 def kobo_submissions_load(spark: SparkSession, base_dir: str) -> DataFrame:
-    return kobo_records(_subs(spark, base_dir), read_table(spark, base_dir, "forms"))
+    """One record per form and ``_id``, stored with the forms' column names and labels."""
+    submissions, forms = _subs(spark, base_dir), read_table(spark, base_dir, "forms")
+    own = forms.where(F.col("source") == "kobotoolbox")
+    stored_column_map(submissions.join(own.select("form_uid"), "form_uid", "left_semi"), base_dir)
+    load_table(label_rows(own), base_dir, "form_labels", ["form_uid", "label_id"])
+    return _load_records(kobo_records(submissions, forms), submissions, forms, base_dir, "kobotoolbox", "_id")
 
 
 def odk_submissions_load(spark: SparkSession, base_dir: str) -> DataFrame:
-    return odk_records(_subs(spark, base_dir), read_table(spark, base_dir, "forms"))
+    submissions, forms = _subs(spark, base_dir), read_table(spark, base_dir, "forms")
+    return _load_records(odk_records(submissions, forms), submissions, forms, base_dir, "odk", "__id")
 
 
 def epicollect_entries_load(spark: SparkSession, base_dir: str) -> DataFrame:
-    return epicollect_records(_subs(spark, base_dir), read_table(spark, base_dir, "forms"))
+    """One record per form and ``ec5_uuid``; media files not listed before are queued to be fetched."""
+    submissions, forms = _subs(spark, base_dir), read_table(spark, base_dir, "forms")
+    queue_new(epicollect_media(submissions, forms).select("form_uid", "file_name", "media_type"), base_dir, "survey_media_to_fetch", ["form_uid", "file_name"])
+    return _load_records(epicollect_records(submissions, forms), submissions, forms, base_dir, "epicollect", "ec5_uuid")
 
 
 def form_labels(spark: SparkSession, base_dir: str) -> DataFrame:
-    return label_rows(read_table(spark, base_dir, "forms"))
+    return load_table(label_rows(read_table(spark, base_dir, "forms")), base_dir, "form_labels", ["form_uid", "label_id"])
 
 
 def submission_attachment_manifest(spark: SparkSession, base_dir: str) -> DataFrame:
-    return attachment_manifest(_subs(spark, base_dir), read_table(spark, base_dir, "stored_files"))
+    """Every referenced attachment; pending ones not queued before are queued to be fetched."""
+    manifest = written(attachment_manifest(_subs(spark, base_dir), read_table(spark, base_dir, "stored_files")), "attachments")
+    queue_new(manifest.where(F.col("status") == "pending").select("target", "url", "mimetype"), base_dir, "survey_files_to_fetch", ["target"])
+    return manifest
 
 
 def attachment_backlog(spark: SparkSession, base_dir: str) -> DataFrame:
