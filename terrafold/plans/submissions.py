@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from terrafold.functions.jsontext import coords_text, json_to_text
+from terrafold.functions.pyjson import label_id
 from terrafold.operators.columnmap import assign_names
 from terrafold.operators.records import (
     csv_cell,
@@ -32,6 +33,7 @@ from terrafold.operators.records import (
 )
 from terrafold.operators.stored import load_table, queue_new, replace_table, stored, warehouse_of, written
 from terrafold.session import shared_dir
+from terrafold.sources.pages import page_items
 from terrafold.sources.tables import read_table
 
 ORDER = ["fetched_at", "page_file", "ordinal"]
@@ -375,10 +377,8 @@ def epicollect_records(submissions: DataFrame, forms: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- form labels
 
-def label_rows(forms: DataFrame) -> DataFrame:
-    """Label rows for questions and choices, one per item and language, with a content id."""
-    from terrafold.functions.pyjson import label_id
-
+def form_items(forms: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Questions and choices of each form, with their labels in the order of its translations ``tr``."""
     content = F.from_json(
         "content",
         "struct<translations:array<string>, survey:array<map<string,variant>>, choices:array<map<string,variant>>>",
@@ -391,10 +391,6 @@ def label_rows(forms: DataFrame) -> DataFrame:
     def labels_of(m: Column) -> Column:
         return F.from_json(F.to_json(F.element_at(m, F.lit("label"))), "array<string>")
 
-    def language(tr: Column) -> Column:
-        lang = F.regexp_extract(tr, r"\(([^()]*)\)[^()]*$", 1)
-        return F.when(tr.isNull() | ~tr.rlike(r"\([^()]*\)"), F.lit(None)).otherwise(lang)
-
     questions = f.select("form_uid", F.col("c.translations").alias("tr"), F.explode("c.survey").alias("q")).select(
         "form_uid", "tr",
         F.coalesce(text_of(F.col("q"), "name"), text_of(F.col("q"), "$autoname")).alias("name"),
@@ -407,6 +403,17 @@ def label_rows(forms: DataFrame) -> DataFrame:
         text_of(F.col("ch"), "name").alias("name"),
         labels_of(F.col("ch")).alias("labels"),
     )
+    return questions, choices
+
+
+def label_rows(forms: DataFrame) -> DataFrame:
+    """Label rows for questions and choices, one per item and language, with a content id."""
+    questions, choices = form_items(forms)
+
+    def language(tr: Column) -> Column:
+        lang = F.regexp_extract(tr, r"\(([^()]*)\)[^()]*$", 1)
+        return F.when(tr.isNull() | ~tr.rlike(r"\([^()]*\)"), F.lit(None)).otherwise(lang)
+
     q_rows = questions.where(F.col("labels").isNotNull()).select(
         "form_uid", F.lit("question").alias("type"), F.lit(None).cast("string").alias("question_name"), "name",
         F.posexplode("labels").alias("i", "label"), "tr",
@@ -424,6 +431,50 @@ def label_rows(forms: DataFrame) -> DataFrame:
     return rows.withColumn("label_id", label_id("type", "question_name", "name", "language", "label"))
 
 
+def field_labels(fields: DataFrame, forms: DataFrame) -> DataFrame:
+    """What the labels of each distinct field are: ``form_uid, field, names, languages``.
+
+    ``names`` are the choices that its questions offer, ``languages`` holds
+    ``language, question_label, choices`` (label by name). A field belongs to the
+    questions of its name, else to those with the same last path segment.
+    """
+    questions, choices = form_items(forms)
+    asked = questions.where(F.col("name").isNotNull()).select("form_uid", F.col("name").alias("question"), "list_name").distinct()
+    plain = F.when(F.col("source") == "epicollect", F.regexp_replace("field", r"^\d+_", "")).otherwise(F.col("field"))
+    last = lambda c: F.element_at(F.split(c, "/"), -1)
+    known = fields.select("form_uid", "field").distinct().join(forms.select("form_uid", "source"), "form_uid").withColumn("plain", plain)
+    known = known.select("form_uid", "field", "plain", last(F.col("plain")).alias("segment"))
+    named = asked.select("form_uid", "question").distinct()
+    exact = known.join(named.withColumn("plain", F.col("question")), ["form_uid", "plain"]).select("form_uid", "field", "question")
+    others = known.join(exact, ["form_uid", "field"], "left_anti")
+    ending = others.join(named.withColumn("segment", last(F.col("question"))), ["form_uid", "segment"]).select("form_uid", "field", "question")
+    of_field = exact.unionByName(ending)
+
+    offered = asked.join(choices.select("form_uid", "list_name", "name"), ["form_uid", "list_name"]).join(of_field, ["form_uid", "question"])
+    names = offered.groupBy("form_uid", "field").agg(F.collect_set("name").alias("names"))
+    labels = label_rows(forms).withColumn("question", F.coalesce("question_name", F.when(F.col("type") == "question", F.col("name"))))
+    labels = labels.join(of_field, ["form_uid", "question"]).withColumn("choice", F.when(F.col("type") == "choice", F.col("name")))
+    labels = labels.where((F.col("type") == "question") | F.col("choice").isNotNull())
+    each = labels.groupBy("form_uid", "field", "language", "choice").agg(F.min("label").alias("label"))
+    per_language = each.groupBy("form_uid", "field", "language").agg(
+        F.max(F.when(F.col("choice").isNull(), F.col("label"))).alias("question_label"),
+        F.map_from_entries(F.collect_list(F.when(F.col("choice").isNotNull(), F.struct("choice", "label")))).alias("choices"),
+    )
+    languages = per_language.groupBy("form_uid", "field").agg(F.collect_list(F.struct("language", "question_label", "choices")).alias("languages"))
+    return languages.join(names, ["form_uid", "field"], "left")
+
+
+def apply_labels(fields: DataFrame, forms: DataFrame) -> DataFrame:
+    """Fields with the labels of their question and of the choices taken, one row per language."""
+    labelled = fields.join(field_labels(fields, forms), ["form_uid", "field"], "left").select("form_uid", "sub_id", "field", "value", "names", F.explode_outer("languages").alias("own"))
+    taken = F.when(F.array_contains("names", F.col("value")), F.array("value")).otherwise(F.regexp_extract_all("value", F.lit(r"\S+"), F.lit(0)))
+    choice_labels = F.transform(taken, lambda name: F.coalesce(F.col("own.choices")[name], name))
+    return labelled.select(
+        "form_uid", "sub_id", "field", F.col("own.language").alias("language"), "value", F.col("own.question_label").alias("question_label"),
+        F.when(F.col("names").isNotNull() & F.col("value").rlike(r"\S"), choice_labels).alias("choice_labels"),
+    )
+
+
 # ---------------------------------------------------------------- attachments and media
 
 def attachment_manifest(submissions: DataFrame, stored_files: DataFrame) -> DataFrame:
@@ -583,6 +634,26 @@ def form_labels(spark: SparkSession, base_dir: str) -> DataFrame:
     return load_table(label_rows(read_table(spark, base_dir, "forms")), base_dir, "form_labels", ["form_uid", "label_id"])
 
 
+def submission_label_apply(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All current fields with their labels, also written as JSON lines, one folder per form."""
+    fields = written(long_fields(current_records(_subs(spark, base_dir))), "fields")
+    labelled = written(apply_labels(fields, read_table(spark, base_dir, "forms")), "labelled-fields")
+    labelled.write.partitionBy("form_uid").json(shared_dir(spark, "labelled-exports"))
+    return labelled
+
+
+def landed_items(pages: DataFrame, forms: DataFrame, base_dir: str) -> DataFrame:
+    """Items of landed response pages, in order; each form's latest ones are stored by id, refused pages are listed.
+
+    ``pages`` has ``form_uid, page_file, page``. Pages of unknown forms are left out.
+    """
+    items, refused = page_items(pages.join(forms.select("form_uid", "source"), "form_uid"))
+    load_table(refused, base_dir, "refused_pages", ["form_uid", "page_file"])
+    items = written(items, "page-items")
+    load_table(items.where("record_id is not null"), base_dir, "survey_items", ["form_uid", "record_id"], order=["page_file", "position"])
+    return items
+
+
 def submission_attachment_manifest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every referenced attachment; pending ones not queued before are queued to be fetched."""
     manifest = written(attachment_manifest(_subs(spark, base_dir), read_table(spark, base_dir, "stored_files")), "attachments")
