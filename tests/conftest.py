@@ -26,6 +26,7 @@ def spark():
         conf={
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": os.path.join(scratch, "checkpoints"),
+            "spark.sql.warehouse.dir": os.path.join(scratch, "warehouse"),
             "spark.driver.memory": "4g",
         },
     )
