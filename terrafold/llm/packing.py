@@ -12,13 +12,14 @@ from __future__ import annotations
 import itertools
 import os
 import random
-import re
 import zlib
 from collections import Counter
 from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -58,8 +59,8 @@ class WordIds:
         as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self._as_bytes = {ord(c): as_bytes.pre_tokenize_str(c)[0][0] for c in letters}
         self._marks = {mark: self._ids_of(self._tokenizer, [mark])[0] for mark in ",."}
-        self._places = _Places()
-        self._ids, self._starts = np.zeros(0, np.uint32), np.zeros(1, np.int64)
+        self._places = _Places({"": 0})
+        self._ids, self._starts = np.zeros(0, np.uint32), np.zeros(2, np.int64)
 
     @staticmethod
     def _ids_of(tokenizer, words: list[str]) -> list[list[int]]:
@@ -78,12 +79,17 @@ class WordIds:
         self._starts = np.concatenate([self._starts, self._starts[-1] + np.cumsum(sizes)])
 
     def encode(self, texts: Sequence[str]) -> Iterator[np.ndarray]:
+        """Ids of each text. Words are told apart by Arrow, so that only different ones are looked up."""
         known = len(self._places)
-        places = [np.fromiter(map(self._places.__getitem__, words), np.int64, len(words)) for words in map(_blank_separated, texts)]
+        split = pc.ascii_split_whitespace(pa.array(texts, pa.large_string()))
+        words = split.flatten().dictionary_encode()
+        places = np.fromiter(map(self._places.__getitem__, words.dictionary.to_numpy(zero_copy_only=False)), np.int64, len(words.dictionary))
         fresh = list(itertools.islice(reversed(self._places), len(self._places) - known))[::-1]
         if fresh:
             self._learn(fresh)
-        for at in places:
+        words, bounds = words.indices.to_numpy(), split.offsets.to_numpy()
+        for first, end in zip(bounds[:-1], bounds[1:]):
+            at = places[words[first:end]]
             starts = self._starts[at]
             sizes = self._starts[at + 1] - starts
             before = np.cumsum(sizes) - sizes
@@ -95,13 +101,6 @@ class WordIds:
             self._ids = self._ids[: self._starts[-1]]
 
 
-def _blank_separated(text: str) -> list[str]:
-    """Split at white space; the four separators U+001C to U+001F are no white space to the vocabulary."""
-    if any(c in text for c in "\x1c\x1d\x1e\x1f"):
-        return re.findall(r"[^ \t\n\r\f\v]+", text)
-    return text.split()
-
-
 def token_pieces(docs: DataFrame, tokenizer_file: str, length: int = LENGTH) -> DataFrame:
     """Tokenise documents, end each with id 0 and cut those longer than ``length``.
 
