@@ -19,10 +19,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from terrafold.llm.hash_filter import PACKED, HashFilter, hash_filter, packed, partitions_for, places
 from terrafold.llm.tables import saved
 from terrafold.llm.words import mixed, run_hashes
 
@@ -33,12 +33,10 @@ THRESHOLD = 100
 KEPT = 2_000
 #: A phrase goes if a longer one that holds it has at least this percentage of its occurrences.
 ABSORBED = 100
-#: Text bytes whose runs share a hash partition, and the least number of partitions.
-PARTITION_BYTES, LEAST_PARTITIONS = 1 << 30, 256
+#: Text bytes whose runs share a hash partition.
+PARTITION_BYTES = 1 << 30
 #: Runs that a task gathers before it adds up equal ones and passes them on.
 GATHERED = 1 << 23
-#: Bits of the filter for each surviving run, and in all at most (64 MB). A fuller filter lets more runs through to the exact count.
-FILTER_BITS, MOST_FILTER_BITS = 32, 1 << 29
 
 _BLANK = np.zeros(256, bool)
 _BLANK[[0x20, 0x09]] = True
@@ -89,25 +87,6 @@ class Summary:
         return self.keys[self.counts + self.lowered >= threshold]
 
 
-class RunFilter:
-    """Which runs of words may be frequent; it never denies one that is."""
-
-    def __init__(self, bits: Broadcast, partitions: int, lengths: int):
-        self.bits, self.partitions, self.lengths = bits, partitions, lengths
-
-    def __call__(self, runs: np.ndarray) -> np.ndarray:
-        places, bits = _places(runs >> np.uint64(64 - self.partitions.bit_length() + 1), runs), self.bits.value
-        found = np.ones(len(runs), bool)
-        for at in (places, places >> np.uint64(32)):
-            at = at & np.uint64(8 * len(bits) - 1)
-            found &= (bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & 1 == 1
-        return found
-
-
-def _places(partition: np.ndarray, runs: np.ndarray) -> np.ndarray:
-    return mixed((partition << np.uint64(32)) | (runs & np.uint64(0xFFFFFFFF)))
-
-
 def _by_language(batches: Iterator[pa.RecordBatch], rows: int = 1024) -> Iterator[tuple[str, bytes]]:
     """Lower-cased texts of one language at a time, in segments that end where a phrase must."""
     for batch in (part.slice(i, rows) for part in batches for i in range(0, part.num_rows, rows)):
@@ -122,7 +101,7 @@ def _by_language(batches: Iterator[pa.RecordBatch], rows: int = 1024) -> Iterato
                 at = end.end() if end else len(joined)
 
 
-def _runs(lang: str, text: bytes, longest: int, known: RunFilter | None) -> tuple[np.ndarray, list[tuple[np.ndarray, np.ndarray]]]:
+def _runs(lang: str, text: bytes, longest: int, known: HashFilter | None, known_to: int = 0) -> tuple[np.ndarray, list[tuple[np.ndarray, np.ndarray]]]:
     """Bounds of the words, and for each length which runs of words may be frequent: first words and hashes."""
     data = np.frombuffer(text, np.uint8)
     ends = _END[data]
@@ -141,7 +120,7 @@ def _runs(lang: str, text: bytes, longest: int, known: RunFilter | None) -> tupl
             hashes = mixed(hashes[:-1] + words[n - 1 :])
             open_ = open_[:-1] & open_[1:] & (piece[n - 1 :] == piece[: len(piece) - n + 1])
         at = np.flatnonzero(open_)
-        if known and n <= known.lengths:
+        if n <= known_to:
             at = at[known(hashes[at])]
             open_ = np.zeros(len(hashes), bool)
             open_[at] = True
@@ -151,31 +130,19 @@ def _runs(lang: str, text: bytes, longest: int, known: RunFilter | None) -> tupl
     return bounds, found
 
 
-def _survivors(texts: DataFrame, partitions: int, shortest: int, longest: int, threshold: int, known: RunFilter | None) -> DataFrame:
+def _survivors(texts: DataFrame, partitions: int, shortest: int, longest: int, threshold: int, known: HashFilter | None) -> DataFrame:
     """``place`` in a filter for every run of the given lengths that may reach the threshold."""
-    shift = np.uint64(64 - partitions.bit_length() + 1)
-
-    def dealt(runs: list[np.ndarray]) -> pa.RecordBatch:
-        runs = np.sort(np.concatenate(runs))
-        firsts = np.flatnonzero(np.diff(runs, prepend=runs[:1] + np.uint64(1)))
-        counts = np.diff(firsts, append=len(runs))
-        runs = runs[firsts]
-        part, cuts = np.unique(runs >> shift, return_index=True)
-        keys, counts = np.split(runs.astype(np.uint32), cuts[1:]), np.split(counts.astype(np.uint32), cuts[1:])
-        columns = [part.astype(np.int32), [int(n.sum()) for n in counts], [k.tobytes() for k in keys], [n.tobytes() for n in counts]]
-        return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["part", "mass", "keys", "counts"])
-
     def gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
         for lang, text in _by_language(batches):
-            for _, runs in _runs(lang, text, longest, known)[1][shortest - 1 :]:
+            for _, runs in _runs(lang, text, longest, known, shortest - 1 if known else 0)[1][shortest - 1 :]:
                 held.append(runs)
                 size += len(runs)
             if size > GATHERED:
-                yield dealt(held)
+                yield packed(np.concatenate(held), partitions)
                 held, size = [], 0
         if size:
-            yield dealt(held)
+            yield packed(np.concatenate(held), partitions)
 
     def summarised(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         summary = None
@@ -183,27 +150,14 @@ def _survivors(texts: DataFrame, partitions: int, shortest: int, longest: int, t
             summary = summary or Summary(batch["total"][0].as_py() // threshold + 1)
             for keys, counts in zip(batch["keys"].to_pylist(), batch["counts"].to_pylist()):
                 summary.add(np.frombuffer(keys, np.uint32), np.frombuffer(counts, np.uint32).astype(np.int64))
-        places = _places(np.uint64(key[0].as_py()), summary.reaching(threshold).astype(np.uint64))
-        yield pa.RecordBatch.from_arrays([pa.array(places.view(np.int64))], names=["place"])
+        found = places(key[0].as_py(), summary.reaching(threshold))
+        yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64))], names=["place"])
 
-    parts = saved(texts.mapInArrow(gathered, "part int, mass long, keys binary, counts binary"), "collocation-runs")
+    parts = saved(texts.mapInArrow(gathered, PACKED), "collocation-runs")
     totals = parts.groupBy("part").agg(F.sum("mass").alias("total"))
     return saved(parts.join(totals, "part").groupBy("part").applyInArrow(summarised, "place long"), "collocation-survivors")
 
 
-def _filter(survivors: DataFrame, partitions: int, lengths: int) -> RunFilter:
-    """Gather the survivors' places into one bit table of bounded size."""
-    wanted = max(1 << 16, FILTER_BITS * survivors.count())
-    size = min(MOST_FILTER_BITS, 1 << (wanted - 1).bit_length())
-    places = survivors.select(F.explode(F.array(*(place.bitwiseAND(size - 1) for place in (F.col("place"), F.shiftrightunsigned("place", 32))))).alias("place"))
-    bits = np.zeros((size >> 15, 4_096), np.uint8)
-    # the bitmap functions number positions from 1, and buckets of 32,768 too
-    at = F.col("place") + 1
-    for row in places.groupBy(F.bitmap_bucket_number(at).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(at)).alias("bits")).collect():
-        bits[row["bucket"] - 1] = np.frombuffer(row["bits"], np.uint8)
-    return RunFilter(survivors.sparkSession.sparkContext.broadcast(bits.reshape(-1)), partitions, lengths)
-
-
 def phrase_counts(docs: DataFrame, longest: int = LONGEST, threshold: int = THRESHOLD) -> DataFrame:
     """``lang, phrase, count`` of all runs of up to ``longest`` words that occur ``threshold`` times in a language.
 
@@ -211,12 +165,12 @@ def phrase_counts(docs: DataFrame, longest: int = LONGEST, threshold: int = THRE
     """
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    partitions = 1 << (max(LEAST_PARTITIONS, size // PARTITION_BYTES) - 1).bit_length()
+    partitions = partitions_for(size, PARTITION_BYTES)
     survivors = _survivors(texts, partitions, 1, min(longest, 2), threshold, None)
     if longest > 2:
-        pairs = _filter(survivors, partitions, 2)
+        pairs = hash_filter(survivors, partitions)
         survivors = survivors.unionByName(_survivors(texts, partitions, 3, longest, threshold, pairs))
-    known = _filter(survivors, partitions, longest)
+    known = hash_filter(survivors, partitions)
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         phrases, counts = {}, Counter()
@@ -226,7 +180,7 @@ def phrase_counts(docs: DataFrame, longest: int = LONGEST, threshold: int = THRE
             return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.string(), pa.int64()))], names=["lang", "phrase", "count"])
 
         for lang, text in _by_language(batches):
-            bounds, found = _runs(lang, text, longest, known)
+            bounds, found = _runs(lang, text, longest, known, longest)
             counts[lang, None] += len(bounds)
             for n, (at, runs) in enumerate(found, start=1):
                 runs, first, often = np.unique(runs, return_index=True, return_counts=True)
