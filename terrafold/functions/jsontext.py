@@ -57,7 +57,7 @@ def coords_text(*cols: Column | str) -> Column:
     return F.concat(F.lit("["), F.concat_ws(", ", *parts), F.lit("]"))
 
 
-def _last_of_each(keys: Column, values: Column) -> Column:
+def last_of_each(keys: Column, values: Column) -> Column:
     """A map in which a repeated key stands at its first place with its last value."""
     distinct = F.array_distinct(keys)
     last = F.transform(distinct, lambda key: F.element_at(values, (F.size(keys) - F.array_position(F.reverse(keys), key) + 1).cast("int")))
@@ -81,7 +81,7 @@ def with_json_text_map(df: DataFrame, source: str, out: str) -> DataFrame:
         .otherwise(r),
     )
     value = F.when(F.col("_json_raw").isNotNull() & F.col("_json_typed").isNotNull(),
-                   _last_of_each(F.map_keys("_json_raw"), texts))
+                   last_of_each(F.map_keys("_json_raw"), texts))
     return staged.withColumn(out, value).drop("_json_raw", "_json_typed")
 
 
@@ -108,7 +108,7 @@ def json_text_map(col: Column | str) -> Column:
         .when(F.schema_of_variant(t) == "STRING", F.to_json(t))
         .otherwise(r),
     )
-    return F.when(raw.isNotNull() & typed.isNotNull(), _last_of_each(F.map_keys(raw), texts))
+    return F.when(raw.isNotNull() & typed.isNotNull(), last_of_each(F.map_keys(raw), texts))
 
 
 def json_to_text(j: Column) -> Column:
