@@ -5,8 +5,10 @@ from __future__ import annotations
 import math
 import os
 import re
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -19,8 +21,19 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 #: A run shorter than 32 would be dropped, so only longer ones are looked for.
 HEX = re.compile(r"[0-9a-f]{32,}")
 
-#: ``name = literal``, ``"name": literal`` or ``name := literal``; the literal quoted, or bare up to a blank or separator.
-ASSIGNMENT = re.compile(r"""([A-Za-z_][\w.-]*+)["']?[ \t]*+(?::=|=>|[:=])[ \t]*+(?:"([^"\n]*+)"|'([^'\n]*+)'|([^\s"',;]++))""", re.ASCII)
+#: A name, quoted or not, with what assigns to it or is compared with it; a type may stand between, as in ``name: str = ...``.
+#: A name starts only where a run of its characters starts, which keeps long runs linear.
+TARGET = r"""(?<![\w.-])([\w.-]++)["']?[ \t]*+(?::[ \t]*+[A-Za-z_][\w.]*+[ \t]*+(?==))?+(?::=|=>|={1,3}|:)[ \t]*+"""
+#: Inside of a string in three, double or single quotes, where a backslash keeps the next character.
+STRINGS = (
+    r'"""([^"\\]*+(?:(?:\\[\s\S]|"(?!""))[^"\\]*+)*+)"""',
+    r"'''([^'\\]*+(?:(?:\\[\s\S]|'(?!''))[^'\\]*+)*+)'''",
+    r'"([^"\\\n]*+(?:\\.[^"\\\n]*+)*+)"',
+    r"'([^'\\\n]*+(?:\\.[^'\\\n]*+)*+)'",
+)
+#: A value without quotes ends at a blank or separator; a call, a lookup or an opening bracket is no literal.
+BARE = r"""(?![{(\[]|[A-Za-z_][\w.]*+[(\[])([^\s"',;]++)"""
+ASSIGNMENT = re.compile(TARGET + "(?:" + "|".join((*STRINGS, BARE)) + ")", re.ASCII)
 NAME_PARTS = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+|[0-9]+")
 #: How strongly a part of a name says that the value is secret.
 NAME_WEIGHTS = {
@@ -55,10 +68,11 @@ def assigned_secrets(text: str, threshold: float = THRESHOLD) -> list[tuple[str,
     literals: dict[str, tuple[int, int]] = {}
     best: dict[tuple[int, int], float] = {}
     for match in ASSIGNMENT.finditer(text):
-        group = next(g for g in (2, 3, 4) if match.group(g) is not None)
-        span = match.span(group)
-        if group == 4:
-            span = literals.get(match.group(4), span)
+        start, end = match.span(match.lastindex)
+        if match.lastindex == ASSIGNMENT.groups:
+            value = match[match.lastindex].rstrip(")]}")
+            start, end = literals.get(value, (start, start + len(value)))
+        span = (start, end)
         literals[match.group(1)] = span
         best[span] = max(best.get(span, 0.0), name_score(match.group(1)))
     found = [(span, score) for span, score in best.items() if score > 0]
@@ -78,7 +92,10 @@ def secret_spans(text: str) -> list[tuple[str, int, int]]:
         spans += [("access", *m.span()) for m in ACCESS.finditer(text) if m.end() - m.start() >= 16]
     spans += [("hex", *m.span()) for m in HEX.finditer(text)]
     if "=" in text or ":" in text:
-        spans += [s for s in assigned_secrets(text) if not any(a < s[2] and s[1] < b for _, a, b in spans)]
+        starts = sorted(start for _, start, _ in spans)
+        reach = list(accumulate((end for _, _, end in sorted(spans, key=lambda s: s[1])), max))
+        before = lambda end: bisect_left(starts, end)
+        spans += [s for s in assigned_secrets(text) if not before(s[2]) or reach[before(s[2]) - 1] <= s[1]]
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
