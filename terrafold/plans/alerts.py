@@ -294,14 +294,19 @@ def alert_places(loaded: DataFrame) -> DataFrame:
 def field_verification(loaded: DataFrame, observations: DataFrame, km: float = 10.0, days: int = 90) -> DataFrame:
     """Per alert, how many field observations were made near it in the weeks after it, the nearest and the first.
 
-    ``observations`` has ``lat, lon, created_at``, one row each.
+    ``observations`` has ``lat, lon, created_at``, one row each. An alert may
+    have very many checks. Numbers in the order of ``created_at`` stand for the
+    texts, since Spark can add up numbers as the pairs come but has to sort all
+    pairs to find the smallest text.
     """
     ended = F.when(F.col("date_end_t1").rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(F.col("date_end_t1"), "yyyy-MM-dd"))
     places = alert_places(loaded).select("alert_id", "lat", "lon", ended.alias("day"))
     seen = observations.select("lat", "lon", "created_at", F.col("created_at").try_cast("timestamp").cast("date").alias("day"))
-    checks = near_pairs(places, seen, km, days).groupBy("alert_id").agg(
-        F.count("*").alias("observations"), F.min("km").alias("nearest_km"), F.min("created_at").alias("first_checked_at")
+    seen = written(seen.orderBy("created_at").withColumn("place", F.monotonically_increasing_id()), "observations-in-order")
+    checks = near_pairs(places, seen.drop("created_at"), km, days).groupBy("alert_id").agg(
+        F.count("*").alias("observations"), F.min("km").alias("nearest_km"), F.min("place").alias("place")
     )
+    checks = checks.join(seen.select("place", F.col("created_at").alias("first_checked_at")), "place")
     return loaded.select("alert_id", "territory_id").join(checks, "alert_id", "left").select(
         "alert_id", "territory_id", F.coalesce("observations", F.lit(0)).alias("observations"), "nearest_km", "first_checked_at"
     )
@@ -547,7 +552,8 @@ def alert_notification_outbox(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def alert_field_verification(spark: SparkSession, base_dir: str) -> DataFrame:
-    observations = current_versions(read_table(spark, base_dir, "observations"), "observation")
+    versions = read_table(spark, base_dir, "observations").select("project_id", "doc_id", "doc_type", "version_id", "updated_at", "created_at", "deleted", "lat", "lon")
+    observations = current_versions(versions, "observation")
     return field_verification(_loaded(spark, base_dir), observations.where("not coalesce(deleted, false)"))
 
 

@@ -70,6 +70,12 @@ def test_events_by_hand(spark):
     assert alert_events(alerts.where("false")).count() == 0
 
 
+def test_checks_are_counted_without_sorting_all_pairs(spark, capsys):
+    alerts = spark.createDataFrame([("a", 1, "[0.1, 0.1]", "2024-03-01")], "alert_id string, territory_id long, g__coordinates string, date_end_t1 string")
+    field_verification(alerts, spark.createDataFrame([(0.1, 0.1, "2024-03-01T00:00:00Z")], "lat double, lon double, created_at string")).explain()
+    assert "SortAggregate" not in capsys.readouterr().out
+
+
 def test_checks_by_hand(spark):
     alerts = spark.createDataFrame(
         [("a", 1, "[[[0.0, 0.0], [0.2, 0.0], [0.2, 0.2], [0.0, 0.2]]]", "2024-03-01"), ("b", 1, "[0.1, 0.1]", "soon"), ("c", 2, None, "2024-03-01"), ("d", 2, "[0.1,0.19]", "2024-03-01")],
