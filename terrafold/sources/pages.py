@@ -9,6 +9,21 @@ from pyspark.sql import functions as F
 ENVELOPES = {"kobotoolbox": (("results",), "_id"), "odk": (("value",), "__id"), "epicollect": (("data", "entries"), "ec5_uuid")}
 
 
+#: JSON path of the item list for each kind of envelope.
+LISTS = {"results": "$.results", "entries": "$.data.entries", "features": "$.features", "data": "$.data", "value": "$.value"}
+
+
+def page_items(pages: DataFrame, envelope: str) -> tuple[DataFrame, DataFrame]:
+    """Items of pages that share one kind of envelope: ``page_file, ordinal, item``; and the refused pages with a reason.
+
+    ``pages`` has ``page_file, page``. For survey pages of several services see :func:`service_items`.
+    """
+    opened = pages.select("page_file", F.get_json_object("page", "$.error").isNotNull().alias("failed"), F.from_json(F.get_json_object("page", LISTS[envelope]), "array<string>").alias("items"))
+    reason = F.when(F.col("failed"), "the service reports an error").when(F.col("items").isNull(), "no item list")
+    rows = opened.where(reason.isNull()).select("page_file", F.posexplode("items").alias("place", "item"))
+    return rows.select("page_file", (F.col("place") + 1).cast("long").alias("ordinal"), "item"), opened.where(reason.isNotNull()).select("page_file", reason.alias("reason"))
+
+
 def _by_service(value) -> Column:
     """``value(path, id_key)`` of the row's service; null for unknown ones."""
     out = F.lit(None)
@@ -17,7 +32,7 @@ def _by_service(value) -> Column:
     return out
 
 
-def page_items(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
+def service_items(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Items of landed pages, and the pages that are refused, with a reason.
 
     ``pages`` has ``form_uid, source, page_file, page`` (one JSON document each).
