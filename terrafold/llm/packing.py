@@ -32,6 +32,8 @@ ISLAND_PIECES = 4_000
 EPOCHS, GENERATIONS, POPULATION = 2, 6, 5
 #: Fullest sequences that leave an island between epochs.
 MIGRANTS = 128
+#: Texts that a task tokenises at a time.
+TEXTS = 1024
 #: Words whose ids a task keeps at hand.
 KNOWN_WORDS = 600_000
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, draw long"
@@ -78,10 +80,11 @@ class WordIds:
         self._ids = np.concatenate([self._ids, np.fromiter(itertools.chain.from_iterable(ids), np.uint32, sizes.sum())])
         self._starts = np.concatenate([self._starts, self._starts[-1] + np.cumsum(sizes)])
 
-    def encode(self, texts: Sequence[str]) -> Iterator[np.ndarray]:
+    def encode(self, texts: pa.Array | Sequence[str]) -> Iterator[np.ndarray]:
         """Ids of each text. Words are told apart by Arrow, so that only different ones are looked up."""
         known = len(self._places)
-        split = pc.ascii_split_whitespace(pa.array(texts, pa.large_string()))
+        texts = texts.cast(pa.large_string()) if isinstance(texts, pa.Array) else pa.array(texts, pa.large_string())
+        split = pc.ascii_split_whitespace(texts)
         words = split.flatten().dictionary_encode()
         places = np.fromiter(map(self._places.__getitem__, words.dictionary.to_numpy(zero_copy_only=False)), np.int64, len(words.dictionary))
         fresh = list(itertools.islice(reversed(self._places), len(self._places) - known))[::-1]
@@ -101,29 +104,29 @@ class WordIds:
             self._ids = self._ids[: self._starts[-1]]
 
 
+def batch_pieces(batches: Iterator[pa.RecordBatch], tokenizer_file: str, length: int) -> Iterator[pa.RecordBatch]:
+    """The pieces of ``doc_id, text`` batches. Texts stay in Arrow's memory; none becomes a Python string."""
+    coder, dealt = WordIds(tokenizer_file), 0
+    for part in (batch.slice(i, TEXTS) for batch in batches for i in range(0, batch.num_rows, TEXTS)):
+        rows = []
+        for doc_id, ids in zip(part["doc_id"].to_pylist(), coder.encode(part["text"])):
+            ids = np.append(ids, np.uint32(END)).astype("<u4")
+            for piece, start in enumerate(range(0, len(ids), length)):
+                own = ids[start : start + length]
+                rows.append((doc_id, piece, start, len(own), zlib.crc32(own.tobytes()), zlib.crc32(own[:8].tobytes()) + dealt))
+                dealt += 1
+        types = (pa.int64(), pa.int32(), *[pa.int64()] * 4)
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names=["doc_id", "piece", "start", "length", "ids_crc32", "draw"])
+
+
 def token_pieces(docs: DataFrame, tokenizer_file: str, length: int = LENGTH) -> DataFrame:
     """Tokenise documents, end each with id 0 and cut those longer than ``length``.
 
     One row per piece: ``doc_id, piece, start, length, ids_crc32`` and a number
     ``draw`` that deals pieces out evenly, also where rows repeat.
     """
-
-    def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        coder, dealt = WordIds(tokenizer_file), 0
-        for batch in batches:
-            for i in range(0, len(batch), 1024):
-                part = batch.iloc[i : i + 1024]
-                rows = []
-                for doc_id, ids in zip(part["doc_id"], coder.encode([text or "" for text in part["text"]])):
-                    ids = np.append(ids, np.uint32(END)).astype("<u4")
-                    for piece, start in enumerate(range(0, len(ids), length)):
-                        own = ids[start : start + length]
-                        rows.append((doc_id, piece, start, len(own), zlib.crc32(own.tobytes()), zlib.crc32(own[:8].tobytes()) + dealt))
-                        dealt += 1
-                out = pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32", "draw"])
-                yield out.astype({"doc_id": "Int64"})
-
-    return docs.select("doc_id", "text").mapInPandas(pieces, PIECES)
+    texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
+    return texts.mapInArrow(lambda batches: batch_pieces(batches, tokenizer_file, length), PIECES)
 
 
 def best_fit(bins: list[tuple[int, ...]], loose: Counter, length: int) -> list[tuple[int, ...]]:
